@@ -12,6 +12,8 @@ CASES = [
     (V.load_word_list, V.LOAD_WORD_LIST_SQL),
     (V.word_signatures, V.WORD_SIGNATURES_SQL),
     (V.anagram_classes, V.ANAGRAM_CLASSES_SQL),
+    (V.title_word_anagrams, V.TITLE_WORD_ANAGRAMS_SQL),
+    (V.words_within_letters, V.WORDS_WITHIN_LETTERS_SQL),
 ]
 
 
