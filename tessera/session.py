@@ -74,3 +74,18 @@ def run_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     root = out_dir or os.path.join(output_root(spark), job)
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return os.path.join(root, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet write to ``path`` completed (its ``_SUCCESS`` marker
+    exists), on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory())
