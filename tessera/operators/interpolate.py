@@ -55,25 +55,35 @@ def idw_values(t_lat, t_lon, s_lat, s_lon, s_val, power: int = POWER, near_km: f
     return out
 
 
-def _group_fn(key, targets: pd.DataFrame, samples: pd.DataFrame) -> pd.DataFrame:
-    if targets.empty or samples.empty:
-        return pd.DataFrame({"year": [], "lat": [], "lon": [], "temperature": []})
-    s = samples.sort_values(["lat", "lon"], kind="mergesort")
-    vals = idw_values(targets["lat"].to_numpy(float), targets["lon"].to_numpy(float),
-                      s["lat"].to_numpy(float), s["lon"].to_numpy(float), s["temperature"].to_numpy(float))
-    return pd.DataFrame({"year": targets["year"].to_numpy(), "lat": targets["lat"].to_numpy(float),
-                         "lon": targets["lon"].to_numpy(float), "temperature": vals})
-
-
-def idw(targets: DataFrame, samples: DataFrame, targets_per_group: int = TARGETS_PER_GROUP) -> DataFrame:
-    """``year, lat, lon, temperature`` for every ``targets`` row (``year, lat,
-    lon`` doubles) whose year has ``samples`` (``year, lat, lon,
-    temperature``).  Targets in years without samples give no row."""
+def _group_fn(keep: list[str]):
+    def fit(key, targets: pd.DataFrame, samples: pd.DataFrame) -> pd.DataFrame:
+        if targets.empty or samples.empty:
+            return pd.DataFrame({c: [] for c in ["year", "lat", "lon", *keep, "temperature"]})
+        s = samples.sort_values(["lat", "lon"], kind="mergesort")
+        vals = idw_values(targets["lat"].to_numpy(float), targets["lon"].to_numpy(float),
+                          s["lat"].to_numpy(float), s["lon"].to_numpy(float), s["temperature"].to_numpy(float))
+        out = {"year": targets["year"].to_numpy(), "lat": targets["lat"].to_numpy(float),
+               "lon": targets["lon"].to_numpy(float)}
+        out.update({c: targets[c].to_numpy() for c in keep})
+        out["temperature"] = vals
+        return pd.DataFrame(out)
+
+    return fit
+
+
+def idw(targets: DataFrame, samples: DataFrame, targets_per_group: int = TARGETS_PER_GROUP,
+        keep: list[str] | None = None) -> DataFrame:
+    """``year, lat, lon, *keep, temperature`` for every ``targets`` row
+    (``year, lat, lon`` doubles, plus integer columns ``keep`` carried
+    through) whose year has ``samples`` (``year, lat, lon, temperature``).
+    Targets in years without samples give no row."""
+    keep = list(keep or [])
     per_year = targets.groupBy("year").count().agg(F.max("count")).collect()[0][0] or 0
     chunks = max(1, math.ceil(per_year / targets_per_group))
     t = targets.select(
         F.col("year").cast("int").alias("year"), F.col("lat").cast("double").alias("lat"),
         F.col("lon").cast("double").alias("lon"),
+        *[F.col(c).cast("int").alias(c) for c in keep],
         F.pmod(F.xxhash64("lat", "lon"), F.lit(chunks)).cast("int").alias("chunk"),
     )
     s = samples.select(
@@ -81,6 +91,5 @@ def idw(targets: DataFrame, samples: DataFrame, targets_per_group: int = TARGETS
         F.col("lon").cast("double").alias("lon"), F.col("temperature").cast("double").alias("temperature"),
         F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"),
     )
-    return t.groupBy("year", "chunk").cogroup(s.groupBy("year", "chunk")).applyInPandas(
-        _group_fn, "year int, lat double, lon double, temperature double"
-    )
+    schema = "year int, lat double, lon double, " + "".join(f"{c} int, " for c in keep) + "temperature double"
+    return t.groupBy("year", "chunk").cogroup(s.groupBy("year", "chunk")).applyInPandas(_group_fn(keep), schema)
