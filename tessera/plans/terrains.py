@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import code_points
 from ..operators.graph import bfs_distances, smallest_shortest_walks
-from ..session import run_folder
+from ..session import checkpoint_dir, run_folder
 from ..sources.tables import read_table, write_parquet
 
 STATE = ["r1", "c1", "r2", "c2"]
@@ -55,6 +55,9 @@ def legal_states(open_cells: DataFrame) -> DataFrame:
     a = open_cells.select("grid_id", F.col("row").alias("r1"), F.col("col").alias("c1"))
     b = open_cells.select("grid_id", F.col("row").alias("r2"), F.col("col").alias("c2"))
     standing = a.select("grid_id", "r1", "c1", F.col("r1").alias("r2"), F.col("c1").alias("c2"))
+    # Cell tables come from exploded masks, far larger than their estimates:
+    # join them by sort-merge, never by broadcast.
+    b = b.hint("merge")
     right = a.join(b, (a.grid_id == b.grid_id) & (b.r2 == a.r1) & (b.c2 == a.c1 + 1)).select(a.grid_id, "r1", "c1", "r2", "c2")
     below = a.join(b, (a.grid_id == b.grid_id) & (b.r2 == a.r1 + 1) & (b.c2 == a.c1)).select(a.grid_id, "r1", "c1", "r2", "c2")
     return standing.unionByName(right).unionByName(below)
@@ -87,14 +90,17 @@ def transitions(legal: DataFrame) -> DataFrame:
     cand = legal.select("grid_id", *STATE, F.explode(_move_targets()).alias("m")).select(
         "grid_id", *[F.col(s).alias(f"from_{s}") for s in STATE], F.col("m.move").alias("move"),
         F.col("m.rank").alias("rank"), *[F.col(f"m.{s}").alias(f"to_{s}") for s in STATE])
-    targets = legal.select("grid_id", *[F.col(s).alias(f"to_{s}") for s in STATE])
+    targets = legal.select("grid_id", *[F.col(s).alias(f"to_{s}") for s in STATE]).hint("merge")
     return cand.join(targets, ["grid_id", *[f"to_{s}" for s in STATE]], "left_semi")
 
 
 def move_graph(terrains: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The cell table and the transition table of ``terrains``."""
-    c = cells(terrains)
-    return c, transitions(legal_states(c.filter("open")))
+    """The cell table, parsed once and stored, and the transition table of
+    ``terrains``."""
+    checkpoint_dir(terrains.sparkSession)
+    c = cells(terrains).checkpoint(eager=True)
+    legal = legal_states(c.filter("open")).checkpoint(eager=True)
+    return c, transitions(legal)
 
 
 def first_symbol(c: DataFrame, symbol: str) -> DataFrame:
