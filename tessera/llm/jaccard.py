@@ -5,11 +5,11 @@ tiles that hold only documents that may link:
 
 1. Sizes fall into bands.  Linked sets of a band differ in at most ``d``
    shingles, so of ``d + 1`` parts of the hash space at least one holds the
-   same shingles in both.  Documents of equal part content share a tile.
-   Parts with fewer than two shingles say little; a few extra parts allow
-   for leaving them out, and a document with many such parts keeps them all.
-2. Tiles with the same members are the same tile; large ones are cut into
-   pairs of blocks.
+   same shingles in both.  Documents with equal part content, and those
+   connected through others, share a tile.  Parts with fewer than two shingles
+   say little; a few extra parts allow for leaving them out, and a document
+   with many such parts keeps them all.
+2. A tile with many shingles is cut into pairs of blocks.
 3. Within a tile every set has a parity bitmap.  The bits in which two bitmaps
    differ bound the overlap from above; only pairs that may still link have
    their sorted shingle arrays intersected.  Pairs that are already connected
@@ -104,7 +104,9 @@ def _shingle_arrays(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
     for batch in batches:
         for words in words_of(batch["text"]):
             made = [s.tobytes() for s in shingles_of(words, width)]
-            yield pa.RecordBatch.from_arrays([batch["rep"].slice(words.first, len(made)), pa.array(made, pa.binary())], ["rep", "shingles"])
+            yield pa.RecordBatch.from_arrays([
+                batch["component"].slice(words.first, len(made)), batch["node"].slice(words.first, len(made)), pa.array(made, pa.binary()),
+            ], ["tile", "rep", "shingles"])
 
 
 def _parity(s: np.ndarray) -> np.ndarray:
@@ -150,12 +152,12 @@ def _solve(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
     def links() -> pa.RecordBatch:
         sets = [np.frombuffer(s, dtype=np.uint64) for _, _, s in held]
         blocks = np.array([b for _, b, _ in held])
-        cut = blocks if tile[2] != tile[3] else None
+        cut = blocks if tile[1] != tile[2] else None
         pairs = tile_links(np.array([r for r, _, _ in held], dtype=np.int64), sets, percent, cut)
         return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     for batch in batches:
-        columns = [batch[c].to_pylist() for c in ("members", "mark", "low", "high")]
+        columns = [batch[c].to_pylist() for c in ("tile", "low", "high")]
         for *key, rep, block, shingles in zip(*columns, batch["rep"].to_pylist(), batch["block"].to_pylist(), batch["shingles"].to_pylist()):
             if key != tile:
                 if len(held) > 1:
@@ -183,18 +185,16 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     full = sets.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = stored(full.groupBy("digest").agg(F.min("doc_id").alias("rep")), "shingle-classes")
     first = full.join(classes, (full["digest"] == classes["digest"]) & (full["doc_id"] == classes["rep"]), "left_semi")
-    keyed = first.select(F.col("doc_id").alias("rep"), "n_shingles", F.explode("keys").alias("key"))
-    shared = (keyed.groupBy("key").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("rep")).alias("mark"),
-                                       F.sum("n_shingles").alias("weight")).filter("members > 1"))
-    cuts = F.ceil(F.col("weight") / TILE_SHINGLES).cast("int")
-    tiles = stored(keyed.drop("n_shingles").join(shared, "key").select("members", "mark", "rep", cuts.alias("cuts")).distinct(), "tiles")
-    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(tiles.select("rep").distinct(), "rep", "left_semi")
-    arrays = texts.mapInArrow(partial(_shingle_arrays, width=width), "rep long, shingles binary")
-    block = F.pmod(F.xxhash64("rep"), F.col("cuts")).cast("int")
-    pairs = tiles.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-    tiled = pairs.join(arrays, "rep").select("members", "mark", F.least("block", "other").alias("low"),
-                                              F.greatest("block", "other").alias("high"), "rep", "block", "shingles")
-    keys = ["members", "mark", "low", "high"]
+    keyed = first.select(F.explode("keys").alias("key"), F.col("doc_id").alias("rep"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("rep").alias("least")).filter("n > 1").drop("n")
+    tiles = stored(components(keyed.join(shared, "key").select(F.col("rep").alias("a"), F.col("least").alias("b"))), "tiles")
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(tiles, "node").select("component", "node", "text")
+    arrays = stored(texts.mapInArrow(partial(_shingle_arrays, width=width), "tile long, rep long, shingles binary"), "tile-sets")
+    weights = arrays.groupBy("tile").agg(F.ceil(F.sum(F.length("shingles")) / (8 * TILE_SHINGLES)).cast("int").alias("cuts"))
+    tiled = (arrays.join(weights, "tile").withColumn("block", F.pmod(F.xxhash64("rep"), F.col("cuts")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
+             .select("tile", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "rep", "block", "shingles"))
+    keys = ["tile", "low", "high"]
     links = tiled.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(partial(_solve, percent=percent), "a long, b long")
     joined = components(links)
     named = classes.join(joined, classes["rep"] == joined["node"], "left").select("digest", F.coalesce("component", "rep").alias("component_id"))
