@@ -1,14 +1,12 @@
-"""Set-similarity join of documents over word shingles, without false or lost links.
+"""Set-similarity join of documents over word shingles, with every link checked exactly.
 
 Two sets link when ``|A and B| * 100 >= percent * |A or B|``.  The work runs in
 tiles that hold only documents that may link:
 
-1. Sizes fall into bands.  Linked sets of a band differ in at most ``d``
-   shingles, so of ``d + 1`` parts of the hash space at least one holds the
-   same shingles in both.  Documents with equal part content, and those
-   connected through others, share a tile.  Parts with fewer than two shingles
-   say little; a few extra parts allow for leaving them out, and a document
-   with many such parts keeps them all.
+1. Of every set, several groups of minimal hashes are taken.  Sets that share
+   one whole group and a band of sizes, and those connected through others,
+   share a tile.  There are so many groups that a pair at the threshold misses
+   all of them less than once in a billion.
 2. A tile with many shingles is cut into pairs of blocks.
 3. Within a tile every set has a parity bitmap.  The bits in which two bitmaps
    differ bound the overlap from above; only pairs that may still link have
@@ -20,6 +18,7 @@ Equal sets are merged before the first step and only one of them is compared.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -32,58 +31,33 @@ from .components import components
 from .storage import stored, table
 from .words import mixed, shingles_of, words_of
 
-BAND = 1.5
+ROWS = 5
+MISSED = 1e-9
 TILE_SHINGLES = 1_000_000
 BITMAP_WORDS = 16
 
 
-def band_of(size: int) -> int:
-    """Bands start at 1, 2, 3, 4, 6, 9, ...: each edge about ``BAND`` times the last."""
-    band, edge = 0, 1
-    while size >= (edge := max(edge + 1, int(edge * BAND))):
-        band += 1
-    return band
-
-
-def band_end(band: int) -> int:
-    edge = 1
-    for _ in range(band + 1):
-        edge = max(edge + 1, int(edge * BAND))
-    return edge - 1
-
-
-@lru_cache(4096)
-def _parts(band: int, percent: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """Of a band: how many parts may be left out, where parts start in the hash
-    space, and a number for each part.  No parts if only equal sets link."""
-    most = band_end(band)
-    both = most + most * 100 // percent  # sizes of the largest pair whose smaller set is in this band
-    apart = both * (100 - percent) // (100 + percent)
-    spare = (apart + 1) // 12
-    count = apart + 1 + spare if apart else 0
-    edges = np.array([(k << 64) // count for k in range(count)], dtype=np.uint64)
-    return spare, edges, mixed(np.arange(count, dtype=np.uint64) * np.uint64(4096) + np.uint64(band + 1))
+@lru_cache(16)
+def _hashers(percent: int) -> np.ndarray:
+    """Odd factors, ``ROWS`` for each group of minimal hashes."""
+    groups = math.ceil(math.log(MISSED) / math.log1p(-min(percent / 100, 0.999) ** ROWS))
+    return np.random.default_rng(11).integers(0, 1 << 63, (groups, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def tile_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the tiles of a sorted set: linked sets that differ share one."""
-    n, keys = len(shingles), []
+    """Keys of a sorted set; linked sets share one.
+
+    Sizes fall into bands that double.  A set also has keys for the band below
+    if a smaller partner may lie there."""
+    n, factors = len(shingles), _hashers(percent)
     if not n:
         return shingles
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)])
-    own = band_of(n)
-    # A larger partner may lie in the next band; it then looks into this set's band, too.
-    low = -(-n * percent // 100)
-    for band in range(band_of(low), own + 1):
-        spare, edges, numbers = _parts(band, percent)
-        if not len(edges):
-            continue
-        at = np.append(np.searchsorted(shingles, edges), n)
-        content, held = sums[at[1:]] - sums[at[:-1]], np.diff(at)
-        made = mixed(content + numbers)
-        weak = held < 2
-        keys.append(made[~weak] if weak.sum() <= spare else made)
-    return np.concatenate(keys) if keys else shingles[:0]
+    core = np.arange(len(factors), dtype=np.uint64)
+    for row in range(ROWS):
+        least = [(shingles * f).min() for f in factors[:, row]] if n > 4096 else np.multiply.outer(factors[:, row], shingles).min(axis=1)
+        core = mixed(core ^ np.asarray(least))
+    bands = range((-(-n * percent // 100)).bit_length(), n.bit_length() + 1)
+    return np.concatenate([mixed(core + np.uint64(band)) for band in bands])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
