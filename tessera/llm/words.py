@@ -21,7 +21,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 _VALUES[_SPACE] = 0
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -68,7 +68,7 @@ class Words:
 
 
 def words_of(texts: pa.Array) -> Iterator[Words]:
-    """The words of a string array, a megabyte of text at a time (a
+    """The words of a string array, half a megabyte of text at a time (a
     longer text comes alone).  Null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
