@@ -26,6 +26,7 @@ from ..functions.geo import EARTH_RADIUS_KM
 NEAR_KM = 1.0
 POWER = 3
 TARGETS_PER_GROUP = 4096
+LOCATIONS_PER_GROUP = 50_000
 _BLOCK = 2048
 
 
@@ -93,3 +94,66 @@ def idw(targets: DataFrame, samples: DataFrame, targets_per_group: int = TARGETS
     )
     schema = "year int, lat double, lon double, " + "".join(f"{c} int, " for c in keep) + "temperature double"
     return t.groupBy("year", "chunk").cogroup(s.groupBy("year", "chunk")).applyInPandas(_group_fn(keep), schema)
+
+
+def _partial_fn(keep: list[str]):
+    """Weighted sums of one group of targets over one group of locations."""
+    def fit(key, targets: pd.DataFrame, samples: pd.DataFrame) -> pd.DataFrame:
+        columns = ["lat", "lon", *keep, "year", "weighted", "weight", "near_km", "near"]
+        if targets.empty or samples.empty:
+            return pd.DataFrame({c: [] for c in columns})
+        s = samples.sort_values(["lat", "lon"], kind="mergesort")
+        years, year_at = np.unique(s["year"].to_numpy(), return_inverse=True)
+        lat, lon = s["lat"].to_numpy(float), s["lon"].to_numpy(float)
+        new = np.concatenate([[True], (lat[1:] != lat[:-1]) | (lon[1:] != lon[:-1])])
+        at, su = np.cumsum(new) - 1, _unit(lat[new], lon[new])
+        values, present = np.zeros((len(su), len(years))), np.zeros((len(su), len(years)))
+        values[at, year_at], present[at, year_at] = s["temperature"].to_numpy(float), 1.0
+        tu = _unit(targets["lat"].to_numpy(float), targets["lon"].to_numpy(float))
+        weighted, weight = np.zeros((len(tu), len(years))), np.zeros((len(tu), len(years)))
+        near_km, near = np.full(weight.shape, np.inf), np.zeros(weight.shape)
+        for i in range(0, len(tu), _BLOCK // 2):
+            for j in range(0, len(su), _BLOCK):
+                d = EARTH_RADIUS_KM * np.arccos(np.clip(tu[i:i + _BLOCK // 2] @ su[j:j + _BLOCK].T, -1.0, 1.0))
+                close = d < NEAR_KM
+                for t, k in zip(*np.nonzero(close)):
+                    better = (present[j + k] > 0) & (d[t, k] < near_km[i + t])
+                    near_km[i + t][better], near[i + t][better] = d[t, k], values[j + k][better]
+                d[close] = np.inf
+                w = 1.0 / (d * d * d)
+                weighted[i:i + len(d)] += w @ values[j:j + _BLOCK]
+                weight[i:i + len(d)] += w @ present[j:j + _BLOCK]
+        n = len(years)
+        out = {c: np.repeat(targets[c].to_numpy(), n) for c in ["lat", "lon", *keep]}
+        out |= {"year": np.tile(years, len(tu)), "weighted": weighted.ravel(), "weight": weight.ravel(),
+                "near_km": near_km.ravel(), "near": near.ravel()}
+        return pd.DataFrame(out)[columns]
+
+    return fit
+
+
+def idw_every_year(targets: DataFrame, samples: DataFrame, targets_per_group: int = TARGETS_PER_GROUP,
+                   locations_per_group: int = LOCATIONS_PER_GROUP, keep: list[str] | None = None) -> DataFrame:
+    """As ``idw``, for targets (``lat, lon, *keep``, no repeats) that are wanted
+    in every year with samples.  Distances do not depend on the year, so each
+    is computed once and its weight serves all years.  Locations beyond
+    ``locations_per_group`` are summed in parts."""
+    keep = list(keep or [])
+    chunks = max(1, math.ceil(targets.count() / targets_per_group))
+    parts = max(1, math.ceil(samples.select("lat", "lon").distinct().count() / locations_per_group))
+    groups = targets.select(
+        F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon"), *[F.col(c).cast("int").alias(c) for c in keep],
+        F.pmod(F.xxhash64("lat", "lon"), F.lit(chunks)).cast("int").alias("chunk"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    s = samples.select(
+        F.col("year").cast("int").alias("year"), F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon"),
+        F.col("temperature").cast("double").alias("temperature"), F.pmod(F.xxhash64("lat", "lon"), F.lit(parts)).cast("int").alias("part"),
+        F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"))
+    ids = ["lat", "lon", *keep, "year"]
+    schema = "lat double, lon double, " + "".join(f"{c} int, " for c in keep) + "year int, weighted double, weight double, near_km double, near double"
+    sums = groups.groupBy("chunk", "part").cogroup(s.groupBy("chunk", "part")).applyInPandas(_partial_fn(keep), schema)
+    if parts > 1:
+        sums = sums.groupBy(*ids).agg(F.sum("weighted").alias("weighted"), F.sum("weight").alias("weight"),
+                                      F.min(F.struct("near_km", "near")).alias("n")).select(*ids, "weighted", "weight", "n.*")
+    # A target may have no sample of a year in reach of any weight only if there is none at all.
+    value = F.when(F.col("near_km") < NEAR_KM, F.col("near")).otherwise(F.try_divide("weighted", "weight"))
+    return sums.select("year", "lat", "lon", *keep, value.alias("temperature"))

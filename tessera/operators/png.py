@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 
@@ -9,6 +10,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from ..session import qualified
+
 
 def encode_png(rgba: np.ndarray) -> bytes:
     """PNG bytes for an ``(height, width, 4)`` uint8 RGBA array."""
@@ -24,11 +27,14 @@ def encode_png(rgba: np.ndarray) -> bytes:
 
 
 def _write_bytes(path: str, data: bytes) -> None:
+    """Write to a full URI, as ``session.qualified`` gives it."""
     from pyarrow import fs
 
-    filesystem, inner = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
-    parent = inner.rsplit("/", 1)[0]
-    filesystem.create_dir(parent, recursive=True)
+    if path.startswith("file:"):
+        filesystem, inner = fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    else:  # Arrow knows Hadoop's s3a under the name s3
+        filesystem, inner = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
+    filesystem.create_dir(inner.rsplit("/", 1)[0], recursive=True)
     with filesystem.open_output_stream(inner) as out:
         out.write(data)
 
@@ -38,6 +44,7 @@ def write_png_per_group(pixels: DataFrame, keys: list[str], x: str, y: str, widt
     """Write one PNG per group of ``keys`` (pixel columns ``x, y, r, g, b, a``)
     under ``folder/key=value/...``; returns ``keys, path, bytes`` per image.
     Each group holds one image's pixels, so a task never holds more."""
+    folder = qualified(pixels.sparkSession, folder)
     schema = ", ".join(f"{k} {t}" for k, t in pixels.select(*keys).dtypes) + ", path string, bytes long"
 
     def draw(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import colour_ramp, tile_corner, to_celsius
-from ..operators.interpolate import idw
+from ..operators.interpolate import idw, idw_every_year
 from ..operators.joins import join_small
 from ..operators.png import write_png_per_group
 from ..operators.positions import with_positions
-from ..session import run_folder
+from ..session import checkpoint_dir, run_folder
 from ..sources import readings as R
 from ..sources.tables import read_table, write_parquet
 
@@ -191,7 +191,9 @@ def _samples(spark, tables_dir, years: tuple[int, int] | None = None) -> DataFra
     avg = yearly_averages(located_temperatures(spark, tables_dir))
     if years is not None:
         avg = avg.filter(F.col("year").between(*years))
-    return avg.select("year", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "temperature")
+    samples = avg.select("year", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "temperature")
+    checkpoint_dir(spark)
+    return samples.checkpoint()  # read for the years, their number and the interpolation itself
 
 
 def _years_of(samples: DataFrame) -> list[int]:
@@ -213,22 +215,18 @@ def fill_silent_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def grid_cells(spark: SparkSession, years: list[int]) -> DataFrame:
-    """Integer cells lat -89..90, lon -180..179 for each year."""
-    cells = spark.range(180 * 360).select(
+def grid_cells(spark: SparkSession) -> DataFrame:
+    """Integer cells lat -89..90, lon -180..179."""
+    return spark.range(180 * 360).select(
         (F.lit(-89) + (F.col("id") / 360).cast("int")).alias("lat"),
         (F.lit(-180) + F.pmod(F.col("id"), F.lit(360))).cast("int").alias("lon"),
     )
-    return cells.withColumn("year", F.explode(F.array(*[F.lit(y) for y in years])))
 
 
 def interpolate_grid(spark: SparkSession, tables_dir: str, years: tuple[int, int] | None = None) -> DataFrame:
     """``year, lat, lon, temperature`` for every cell of every year with samples."""
     samples = _samples(spark, tables_dir, years)
-    found = _years_of(samples)
-    if not found:
-        return spark.createDataFrame([], "year int, lat int, lon int, temperature double")
-    est = idw(grid_cells(spark, found), samples)
+    est = idw_every_year(grid_cells(spark), samples)
     return est.select("year", F.col("lat").cast("int"), F.col("lon").cast("int"), "temperature")
 
 
@@ -404,20 +402,14 @@ def sample_tiles(spark: SparkSession, samples: DataFrame, zooms=TILE_ZOOMS) -> D
     2^(top - z) times that at the top zoom.  So every location is
     interpolated once, at the top zoom, and a top-zoom pixel also stands for
     the pixel of each lower zoom whose position it lies on."""
-    years = _years_of(samples)
-    if not years:
-        return spark.createDataFrame([], ", ".join(f"{c} int" for c in TILE_COLUMNS))
     top = max(zooms)
-    tiles = spark.range(len(years) * 4 ** top).select(
-        F.element_at(F.array(*[F.lit(y) for y in years]), (F.col("id") / 4 ** top).cast("int") + 1).alias("year"),
-        F.pmod(F.col("id"), F.lit(4 ** top)).cast("int").alias("t"))
-    tiles = tiles.repartition(max(1, len(years) * 4 ** top // 4), "year", "t")
+    tiles = spark.range(4 ** top).select(F.col("id").cast("int").alias("t")).repartition(4 ** top, "t")
     gx = F.pmod(F.col("t"), F.lit(2 ** top)) * TILE_SIZE + F.pmod(F.col("i"), F.lit(TILE_SIZE))
     gy = (F.col("t") / 2 ** top).cast("int") * TILE_SIZE + (F.col("i") / TILE_SIZE).cast("int")
-    pos = tiles.select("year", "t", F.explode(F.sequence(F.lit(0), F.lit(TILE_SIZE * TILE_SIZE - 1))).alias("i")
-                       ).select("year", gx.cast("int").alias("gx"), gy.cast("int").alias("gy"))
+    pos = tiles.select("t", F.explode(F.sequence(F.lit(0), F.lit(TILE_SIZE * TILE_SIZE - 1))).alias("i")
+                       ).select(gx.cast("int").alias("gx"), gy.cast("int").alias("gy"))
     lat, lon = tile_corner(F.lit(top + 8), F.col("gx"), F.col("gy"))
-    est = idw(pos.select("year", "gx", "gy", lat.alias("lat"), lon.alias("lon")), samples, keep=["gx", "gy"])
+    est = idw_every_year(pos.select("gx", "gy", lat.alias("lat"), lon.alias("lon")), samples, TILE_SIZE * TILE_SIZE, keep=["gx", "gy"])
 
     def step(z):
         return F.pow(F.lit(2), F.lit(top) - z).cast("int")

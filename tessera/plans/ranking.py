@@ -111,10 +111,17 @@ def language_inverted_index(spark: SparkSession, tables_dir: str, terms: list[st
     stored partitioned by term."""
     run = run_folder(spark, "language_inverted_index", out_dir)
     articles = valid_articles(read_table(spark, tables_dir, "articles"))
-    postings = term_postings(articles, terms).repartition("term")
+    postings = term_postings(articles, terms).hint("rebalance", "term")
     return write_parquet(postings, os.path.join(run, "index"), partition_by=["term"])
 
 
+def rank_terms_from_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language names ranked by their postings in a stored inverted index; the
+    ranking itself reads no article."""
+    index = language_inverted_index(spark, tables_dir)
+    return _ranked(index.groupBy("term").agg(F.count("*").alias("doc_count")))
+
+
 def bracket_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the round brackets of each valid article nest properly, with
     the final and the lowest depth."""

@@ -167,6 +167,11 @@ def cohort_time_use_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort_averages_typed(survey_summary(spark, tables_dir))
 
 
+def cohort_time_use_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort averages asked in SQL of a view over the survey summary."""
+    return cohort_averages_sql(survey_summary(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) over the raw ``survey`` table.
 _OTHER_RE = "^t(0[246789]|1[023456]|18([1-9][0-9]|0[0246789]))"
 SURVEY_SUMMARY_SQL = f"""

@@ -28,6 +28,9 @@ def build_session(master: str = "local[*]", app: str = "tessera", shuffle_partit
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -41,12 +44,18 @@ def _warehouse(spark: SparkSession) -> str:
     return path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI of the file system that Spark would use for it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return str(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Taken from the context, then from ``spark.checkpoint.dir``.  Only when
-    neither is set does the job pick a folder under the warehouse directory,
-    which a cluster keeps on shared storage.
+    Taken from the context, then from ``spark.checkpoint.dir``.  A local
+    session without either uses a folder under its warehouse directory; on a
+    cluster that is an error, because executors could not read it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,6 +63,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = os.path.join(_warehouse(spark), "_checkpoints")
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path
@@ -76,13 +87,9 @@ def run_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     return os.path.join(root, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet write to ``path`` completed (its ``_SUCCESS`` marker
-    exists), on whatever file system the path names."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+def exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

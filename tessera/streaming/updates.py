@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..plans.sheets import evaluate, with_inputs
-from ..session import is_committed, is_directory, run_folder
+from ..session import exists, is_directory, run_folder
 from ..sources.tables import read_table, table_path
 
 KEY = ["sheet_id", "name"]
@@ -59,12 +59,10 @@ def _drain(writer, checkpoint: str) -> None:
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch to ``folder/batch_id=N`` unless a previous
-    attempt already committed it; an uncommitted attempt left only hidden
-    temporary files, so appending again cannot duplicate rows."""
-    path = os.path.join(folder, f"batch_id={batch_id}")
-    if not is_committed(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
+    """Write one micro-batch to ``folder/batch_id=N``.  A replay replaces what
+    an earlier attempt left there, also when that broke off while its files
+    were moved into place."""
+    df.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
 
 
 def ingest_updates(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -145,7 +143,9 @@ def sheet_values(spark: SparkSession, formulas: DataFrame, source: str, target:
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, latest_dir, batch_id)
-        touched = batch.select("sheet_id").distinct()
+        # Read back what was written: using ``batch`` again would run the stateful aggregation again.
+        written = batch.sparkSession.read.schema(batch.schema).parquet(os.path.join(latest_dir, f"batch_id={batch_id}"))
+        touched = written.select("sheet_id").distinct()
         inputs = latest_table(batch.sparkSession, latest_dir).join(touched, "sheet_id", "left_semi")
         sheets = formulas.join(touched, "sheet_id", "left_semi")
         _write_batch(evaluate(with_inputs(sheets, inputs)), values_dir, batch_id)
@@ -159,10 +159,9 @@ def current_values(spark: SparkSession, formulas: DataFrame, values_dir: str) ->
     """Per sheet, the values written by the last batch that touched it;
     sheets never touched are evaluated from their formulas."""
     cols = ["formula_id", "sheet_id", "name", "value", "status"]
-    try:
-        log = spark.read.parquet(values_dir)
-    except Exception:  # no batch has written yet
+    if not exists(spark, values_dir):  # no batch has written yet
         return evaluate(formulas).select(*cols)
+    log = spark.read.parquet(values_dir)
     last = log.groupBy("sheet_id").agg(F.max("batch_id").alias("batch_id"))
     updated = log.join(last, ["sheet_id", "batch_id"], "left_semi").select(*cols)
     untouched = formulas.join(last.select("sheet_id"), "sheet_id", "left_anti")

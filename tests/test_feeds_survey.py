@@ -18,6 +18,7 @@ CASES = [
     (feeds.feed_quantifiers, feeds.FEED_QUANTIFIERS_SQL),
     (survey.survey_summary, survey.SURVEY_SUMMARY_SQL),
     (survey.cohort_time_use, survey.COHORT_TIME_USE_SQL),
+    (survey.cohort_time_use_sql, survey.COHORT_TIME_USE_SQL),
     (survey.cohort_time_use_typed, survey.COHORT_TIME_USE_TYPED_SQL),
 ]
 

@@ -18,6 +18,7 @@ def test_parse_and_index_match_sql(spark, odd_dir):
     assert_same_rows(ranking.parse_article_dump(spark, odd_dir), odd_dir, ranking.PARSE_ARTICLE_DUMP_SQL)
     assert_same_rows(ranking.language_inverted_index(spark, odd_dir), odd_dir,
                      ranking.LANGUAGE_INVERTED_INDEX_SQL)
+    assert_same_rows(ranking.rank_terms_from_index(spark, odd_dir), odd_dir, ranking.RANK_LANGUAGES_PRESENT_SQL)
     assert_same_rows(ranking.articles_with_term(spark, odd_dir), odd_dir, ranking.ARTICLES_WITH_TERM_SQL)
 
 

@@ -91,3 +91,15 @@ def test_sheet_values(spark, odd_dir):
             d.update(op="lit", left_ref=None, left_value=math.nan if v is None else v, right_ref=None, right_value=None)
         rows.append(d)
     _check(got.collect(), _python_eval(rows))
+
+
+def test_a_replayed_batch_replaces_a_broken_one(spark):
+    # Made-up remains of an attempt that broke off: a data file without _SUCCESS.
+    folder = tempfile.mkdtemp(prefix="replay-")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "formula_id long, name string")
+    stray = os.path.join(folder, "batch_id=4")
+    os.makedirs(stray)
+    pq.write_table(pa.table({"formula_id": [1], "name": ["a"]}), os.path.join(stray, "part-00000.parquet"))
+    for _ in range(2):
+        U._write_batch(rows, folder, 4)
+        assert sorted(r.formula_id for r in spark.read.parquet(folder).collect()) == [1, 2]
