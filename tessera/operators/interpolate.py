@@ -96,36 +96,59 @@ def idw(targets: DataFrame, samples: DataFrame, targets_per_group: int = TARGETS
     return t.groupBy("year", "chunk").cogroup(s.groupBy("year", "chunk")).applyInPandas(_group_fn(keep), schema)
 
 
+class WeightedSums:
+    """Inverse-distance sums at targets, a column per year, from samples that
+    may come in any number of parts."""
+
+    def __init__(self, lat: np.ndarray, lon: np.ndarray, years: int) -> None:
+        self.units = _unit(lat, lon)
+        self.weighted, self.weight = np.zeros((len(lat), years)), np.zeros((len(lat), years))
+        # (target, year) -> distance, latitude, longitude and value of the nearest sample under NEAR_KM.
+        self.near: dict[tuple[int, int], tuple[float, float, float, float]] = {}
+
+    def add(self, lat: np.ndarray, lon: np.ndarray, values: np.ndarray) -> None:
+        """``values`` has a row per location and a column per year, NaN where
+        there is no sample."""
+        units, years = _unit(lat, lon), values.shape[1]
+        both = np.hstack([np.nan_to_num(values), ~np.isnan(values)])
+        for i in range(0, len(self.units), _BLOCK // 2):
+            for j in range(0, len(units), _BLOCK):
+                d = self.units[i:i + _BLOCK // 2] @ units[j:j + _BLOCK].T
+                np.arccos(np.clip(d, -1.0, 1.0, out=d), out=d)
+                d *= EARTH_RADIUS_KM
+                if d.min() < NEAR_KM:
+                    for t, k in zip(*np.nonzero(d < NEAR_KM)):
+                        for y in np.flatnonzero(~np.isnan(values[j + k])):
+                            found = (d[t, k], lat[j + k], lon[j + k], values[j + k, y])
+                            self.near[i + t, y] = min(found, self.near.get((i + t, y), found))
+                        d[t, k] = np.inf
+                sums = (1.0 / (d * d * d)) @ both[j:j + _BLOCK]
+                self.weighted[i:i + len(d)] += sums[:, :years]
+                self.weight[i:i + len(d)] += sums[:, years:]
+
+    def values(self) -> np.ndarray:
+        with np.errstate(invalid="ignore"):
+            out = self.weighted / self.weight
+        for at, found in self.near.items():
+            out[at] = found[3]
+        return out
+
+
 def _partial_fn(keep: list[str]):
     """Weighted sums of one group of targets over one group of locations."""
     def fit(key, targets: pd.DataFrame, samples: pd.DataFrame) -> pd.DataFrame:
         columns = ["lat", "lon", *keep, "year", "weighted", "weight", "near_km", "near"]
         if targets.empty or samples.empty:
             return pd.DataFrame({c: [] for c in columns})
-        s = samples.sort_values(["lat", "lon"], kind="mergesort")
-        years, year_at = np.unique(s["year"].to_numpy(), return_inverse=True)
-        lat, lon = s["lat"].to_numpy(float), s["lon"].to_numpy(float)
-        new = np.concatenate([[True], (lat[1:] != lat[:-1]) | (lon[1:] != lon[:-1])])
-        at, su = np.cumsum(new) - 1, _unit(lat[new], lon[new])
-        values, present = np.zeros((len(su), len(years))), np.zeros((len(su), len(years)))
-        values[at, year_at], present[at, year_at] = s["temperature"].to_numpy(float), 1.0
-        tu = _unit(targets["lat"].to_numpy(float), targets["lon"].to_numpy(float))
-        weighted, weight = np.zeros((len(tu), len(years))), np.zeros((len(tu), len(years)))
-        near_km, near = np.full(weight.shape, np.inf), np.zeros(weight.shape)
-        for i in range(0, len(tu), _BLOCK // 2):
-            for j in range(0, len(su), _BLOCK):
-                d = EARTH_RADIUS_KM * np.arccos(np.clip(tu[i:i + _BLOCK // 2] @ su[j:j + _BLOCK].T, -1.0, 1.0))
-                close = d < NEAR_KM
-                for t, k in zip(*np.nonzero(close)):
-                    better = (present[j + k] > 0) & (d[t, k] < near_km[i + t])
-                    near_km[i + t][better], near[i + t][better] = d[t, k], values[j + k][better]
-                d[close] = np.inf
-                w = 1.0 / (d * d * d)
-                weighted[i:i + len(d)] += w @ values[j:j + _BLOCK]
-                weight[i:i + len(d)] += w @ present[j:j + _BLOCK]
-        n = len(years)
+        places = samples.pivot(index=["lat", "lon"], columns="year", values="temperature").sort_index()
+        sums = WeightedSums(targets["lat"].to_numpy(float), targets["lon"].to_numpy(float), places.shape[1])
+        sums.add(*(places.index.get_level_values(c).to_numpy(float) for c in ("lat", "lon")), places.to_numpy(float))
+        near_km, near = np.full(sums.weight.shape, np.inf), np.zeros(sums.weight.shape)
+        for at, found in sums.near.items():
+            near_km[at], near[at] = found[0], found[3]
+        n = places.shape[1]
         out = {c: np.repeat(targets[c].to_numpy(), n) for c in ["lat", "lon", *keep]}
-        out |= {"year": np.tile(years, len(tu)), "weighted": weighted.ravel(), "weight": weight.ravel(),
+        out |= {"year": np.tile(places.columns.to_numpy(), len(targets)), "weighted": sums.weighted.ravel(), "weight": sums.weight.ravel(),
                 "near_km": near_km.ravel(), "near": near.ravel()}
         return pd.DataFrame(out)[columns]
 

@@ -13,6 +13,15 @@ from pyspark.sql import DataFrame
 from ..session import qualified
 
 
+def colours(values: np.ndarray, stops: list[tuple[float, tuple[int, int, int]]]) -> np.ndarray:
+    """Red, green and blue bytes of ``values`` by the rule of
+    ``functions.geo.colour_ramp``, in one more dimension."""
+    at, rgb = (np.array(x, dtype=float) for x in zip(*sorted(stops)))
+    k = np.clip(np.searchsorted(at, values), 1, len(at) - 1)
+    t = np.clip((values - at[k - 1]) / (at[k] - at[k - 1]), 0, 1)[..., None]
+    return np.floor(rgb[k - 1] + (rgb[k] - rgb[k - 1]) * t + 0.5).astype(np.uint8)
+
+
 def encode_png(rgba: np.ndarray) -> bytes:
     """PNG bytes for an ``(height, width, 4)`` uint8 RGBA array."""
     h, w, _ = rgba.shape
@@ -26,7 +35,7 @@ def encode_png(rgba: np.ndarray) -> bytes:
     return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(raw, 6)) + chunk(b"IEND", b"")
 
 
-def _write_bytes(path: str, data: bytes) -> None:
+def write_bytes(path: str, data: bytes) -> None:
     """Write to a full URI, as ``session.qualified`` gives it."""
     from pyarrow import fs
 
@@ -55,7 +64,7 @@ def write_png_per_group(pixels: DataFrame, keys: list[str], x: str, y: str, widt
         data = encode_png(img)
         sub = "/".join(f"{k}={pdf[k].iloc[0]}" for k in keys)
         path = f"{folder.rstrip('/')}/{sub}/{name}"
-        _write_bytes(path, data)
+        write_bytes(path, data)
         row = {k: [pdf[k].iloc[0]] for k in keys}
         row.update({"path": [path], "bytes": [len(data)]})
         return pd.DataFrame(row)

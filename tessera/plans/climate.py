@@ -1,5 +1,5 @@
 """Station readings to located temperatures, yearly averages, interpolated
-grids, normals, deviations and world images.
+grids, normals, deviations and world images.  Map tiles are in ``tiles``.
 
 Scale notes:
 * Stations are a reference table; they are broadcast only after their row
@@ -21,7 +21,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.geo import colour_ramp, tile_corner, to_celsius
+from ..functions.geo import colour_ramp, to_celsius
 from ..operators.interpolate import idw, idw_every_year
 from ..operators.joins import join_small
 from ..operators.png import write_png_per_group
@@ -66,7 +66,7 @@ def load_readings_by_year(spark: SparkSession, tables_dir: str, out_dir: str | N
     cols = ["stn", "wban", "year", "month", "day", "temperature"]
     R.impossible_dates(raw).select(*cols).write.mode("append").parquet(os.path.join(run, "quarantine"))
     path = target or os.path.join(run, "readings")
-    good = R.dated(raw).select(*cols).repartition("year")
+    good = R.dated(raw).select(*cols).hint("rebalance", "year")
     (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year").parquet(path))
     return spark.read.schema(good.schema).parquet(path).select(*cols)
@@ -97,7 +97,7 @@ def yearly_averages(located: DataFrame) -> DataFrame:
 def yearly_location_averages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mean Celsius temperature per year and location, stored by year."""
     run = run_folder(spark, "yearly_location_averages", out_dir)
-    table = yearly_averages(located_temperatures(spark, tables_dir)).repartition("year")
+    table = yearly_averages(located_temperatures(spark, tables_dir)).hint("rebalance", "year")
     return write_parquet(table, os.path.join(run, "averages"), partition_by=["year"])
 
 
@@ -115,17 +115,11 @@ def bottom_k_readings(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
 def reporting_station_sets(spark: SparkSession, tables_dir: str, year_a: int = 1991,
                            year_b: int = 2020) -> DataFrame:
     """Union, intersection and difference of the station keys reporting in
-    two years (set operations compare nulls as equal)."""
-    u = R.usable(_readings(spark, tables_dir))
-    a = u.filter(F.col("year") == year_a).select(*R.KEY).distinct()
-    b = u.filter(F.col("year") == year_b).select(*R.KEY).distinct()
-
-    def label(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.lit(name).alias("set_name"), *R.KEY)
-
-    return (label(a.union(b).distinct(), "union")
-            .unionByName(label(a.intersect(b), "intersection"))
-            .unionByName(label(a.subtract(b), "difference")))
+    two years, from one scan (nulls in a key compare as equal)."""
+    u = R.usable(_readings(spark, tables_dir)).filter(F.col("year").isin(year_a, year_b))
+    keys = u.groupBy(*R.KEY).agg(F.bool_or(F.col("year") == year_a).alias("a"), F.bool_or(F.col("year") == year_b).alias("b"))
+    sets = F.array(F.lit("union"), F.when(F.col("a") & F.col("b"), "intersection"), F.when(~F.col("b"), "difference"))
+    return keys.select(F.explode(F.array_compact(sets)).alias("set_name"), *R.KEY)
 
 
 def distinct_celsius_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,10 +181,12 @@ def running_max_slope(spark: SparkSession, tables_dir: str, size: int = SEGMENT_
 
 # --- interpolation -------------------------------------------------------
 
-def _samples(spark, tables_dir, years: tuple[int, int] | None = None) -> DataFrame:
-    avg = yearly_averages(located_temperatures(spark, tables_dir))
+def yearly_samples(spark, tables_dir, years: tuple[int, int] | None = None) -> DataFrame:
+    """Mean temperature per year and location, as samples to interpolate from."""
+    readings = _readings(spark, tables_dir)
     if years is not None:
-        avg = avg.filter(F.col("year").between(*years))
+        readings = readings.filter(F.col("year").between(*years))
+    avg = yearly_averages(locate(readings, _stations(spark, tables_dir)))
     samples = avg.select("year", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "temperature")
     checkpoint_dir(spark)
     return samples.checkpoint()  # read for the years, their number and the interpolation itself
@@ -202,7 +198,7 @@ def _years_of(samples: DataFrame) -> list[int]:
 
 def fill_silent_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """IDW estimates at station sites without a sample in a year that has samples."""
-    samples = _samples(spark, tables_dir)
+    samples = yearly_samples(spark, tables_dir)
     years = _years_of(samples)
     if not years:
         return spark.createDataFrame([], "year int, latitude double, longitude double, temperature double")
@@ -225,13 +221,13 @@ def grid_cells(spark: SparkSession) -> DataFrame:
 
 def interpolate_grid(spark: SparkSession, tables_dir: str, years: tuple[int, int] | None = None) -> DataFrame:
     """``year, lat, lon, temperature`` for every cell of every year with samples."""
-    samples = _samples(spark, tables_dir, years)
+    samples = yearly_samples(spark, tables_dir, years)
     est = idw_every_year(grid_cells(spark), samples)
     return est.select("year", F.col("lat").cast("int"), F.col("lon").cast("int"), "temperature")
 
 
 def _stored_grid(spark, tables_dir, run, years=None) -> DataFrame:
-    grid = interpolate_grid(spark, tables_dir, years).repartition("year")
+    grid = interpolate_grid(spark, tables_dir, years).hint("rebalance", "year")
     return write_parquet(grid, os.path.join(run, "grid"), partition_by=["year"])
 
 
@@ -261,10 +257,10 @@ def deviations(grid: DataFrame, norm: DataFrame, first: int, last: int) -> DataF
     )
 
 
-def _stored_deviations(spark, tables_dir, run, normal_years, recent_years) -> DataFrame:
+def stored_deviations(spark, tables_dir, run, normal_years, recent_years) -> DataFrame:
     span = (min(normal_years[0], recent_years[0]), max(normal_years[1], recent_years[1]))
     grid = _stored_grid(spark, tables_dir, run, span)
-    dev = deviations(grid, normals(grid, *normal_years), *recent_years).repartition("year")
+    dev = deviations(grid, normals(grid, *normal_years), *recent_years).hint("rebalance", "year")
     return write_parquet(dev, os.path.join(run, "deviations"), partition_by=["year"])
 
 
@@ -273,7 +269,7 @@ def temperature_deviations(spark: SparkSession, tables_dir: str, out_dir: str |
                            recent_years: tuple[int, int] = RECENT_YEARS) -> DataFrame:
     """Each recent year's grid minus the normals, stored by year."""
     run = run_folder(spark, "temperature_deviations", out_dir)
-    return _stored_deviations(spark, tables_dir, run, normal_years, recent_years)
+    return stored_deviations(spark, tables_dir, run, normal_years, recent_years)
 
 
 def world_pixels(grid: DataFrame, scale=TEMPERATURE_SCALE, alpha: int = 255) -> DataFrame:
@@ -350,127 +346,3 @@ SELECT stn, wban, CAST(pos AS BIGINT) AS pos,
        AS running_max
 FROM ({_SERIES_SQL}) s
 """
-
-
-# Map tiles: zoom levels 0..3, 85 tiles of 256 x 256 pixels a year.
-TILE_ZOOMS = (0, 1, 2, 3)
-TILE_SIZE = 256
-TILE_KEYS = ["year", "zoom", "tile_x", "tile_y"]
-TILE_COLUMNS = [*TILE_KEYS, "px", "py", "r", "g", "b", "a"]
-
-
-def tile_pixels(spark: SparkSession, years: list[int], zooms=TILE_ZOOMS) -> DataFrame:
-    """``year, zoom, tile_x, tile_y, px, py, lat, lon``: every pixel of every
-    tile of every year, at the top-left corner of tile (zoom + 8, 256 x + px,
-    256 y + py).  The few tile rows are spread over tasks before each is
-    exploded into its 65,536 pixels."""
-    tiles = [(z, x, y) for z in zooms for x in range(2 ** z) for y in range(2 ** z)]
-    rows = spark.range(len(years) * len(tiles)).select(
-        F.element_at(F.array(*[F.lit(y) for y in years]), (F.col("id") / len(tiles)).cast("int") + 1).alias("year"),
-        F.element_at(F.array(*[F.struct(F.lit(z).alias("zoom"), F.lit(x).alias("tile_x"), F.lit(y).alias("tile_y"))
-                               for z, x, y in tiles]), F.pmod(F.col("id"), F.lit(len(tiles))).cast("int") + 1).alias("t"),
-    ).select("year", "t.*")
-    rows = rows.repartition(max(1, len(years) * len(tiles) // 4), *TILE_KEYS)
-    pix = rows.select(*TILE_KEYS, F.explode(F.sequence(F.lit(0), F.lit(TILE_SIZE * TILE_SIZE - 1))).alias("i"))
-    pix = pix.select(*TILE_KEYS, F.pmod(F.col("i"), F.lit(TILE_SIZE)).cast("int").alias("px"),
-                     (F.col("i") / TILE_SIZE).cast("int").alias("py"))
-    lat, lon = tile_corner(F.col("zoom") + 8, F.col("tile_x") * TILE_SIZE + F.col("px"),
-                           F.col("tile_y") * TILE_SIZE + F.col("py"))
-    return pix.select("*", lat.alias("lat"), lon.alias("lon"))
-
-
-def _coloured(pix: DataFrame, value: str, scale, alpha: int = 127) -> DataFrame:
-    c = colour_ramp(F.col(value), scale)
-    return pix.select(*TILE_KEYS, "px", "py", c.alias("c")).select(
-        *TILE_KEYS, "px", "py", "c.r", "c.g", "c.b", F.lit(alpha).alias("a"))
-
-
-def _store_tiles(pixels: DataFrame, run: str) -> DataFrame:
-    """Store the pixel table by year and zoom, then one PNG per tile under
-    year and zoom folders, drawn from the stored rows."""
-    stored = write_parquet(pixels.repartition(*TILE_KEYS), os.path.join(run, "pixels"), partition_by=["year", "zoom"])
-    write_png_per_group(stored, TILE_KEYS, "px", "py", TILE_SIZE, TILE_SIZE, os.path.join(run, "tiles")).collect()
-    return stored.select(*TILE_COLUMNS)
-
-
-def sample_tiles(spark: SparkSession, samples: DataFrame, zooms=TILE_ZOOMS) -> DataFrame:
-    """Tile pixels coloured by the temperature interpolated at each pixel's
-    own location from that year's samples.
-
-    Pixel (px, py) of tile (z, x, y) sits at global position
-    (256 x + px, 256 y + py) of zoom z + 8, which is position
-    2^(top - z) times that at the top zoom.  So every location is
-    interpolated once, at the top zoom, and a top-zoom pixel also stands for
-    the pixel of each lower zoom whose position it lies on."""
-    top = max(zooms)
-    tiles = spark.range(4 ** top).select(F.col("id").cast("int").alias("t")).repartition(4 ** top, "t")
-    gx = F.pmod(F.col("t"), F.lit(2 ** top)) * TILE_SIZE + F.pmod(F.col("i"), F.lit(TILE_SIZE))
-    gy = (F.col("t") / 2 ** top).cast("int") * TILE_SIZE + (F.col("i") / TILE_SIZE).cast("int")
-    pos = tiles.select("t", F.explode(F.sequence(F.lit(0), F.lit(TILE_SIZE * TILE_SIZE - 1))).alias("i")
-                       ).select(gx.cast("int").alias("gx"), gy.cast("int").alias("gy"))
-    lat, lon = tile_corner(F.lit(top + 8), F.col("gx"), F.col("gy"))
-    est = idw_every_year(pos.select("gx", "gy", lat.alias("lat"), lon.alias("lon")), samples, TILE_SIZE * TILE_SIZE, keep=["gx", "gy"])
-
-    def step(z):
-        return F.pow(F.lit(2), F.lit(top) - z).cast("int")
-
-    on = F.filter(F.array(*[F.lit(z) for z in zooms]),
-                  lambda z: (F.pmod(F.col("gx"), step(z)) == 0) & (F.pmod(F.col("gy"), step(z)) == 0))
-    per_zoom = est.select("year", "gx", "gy", "temperature", F.explode(on).alias("zoom"))
-    zx, zy = (F.col("gx") / step(F.col("zoom"))).cast("int"), (F.col("gy") / step(F.col("zoom"))).cast("int")
-    pix = per_zoom.select(
-        "year", "zoom", (zx / TILE_SIZE).cast("int").alias("tile_x"), (zy / TILE_SIZE).cast("int").alias("tile_y"),
-        F.pmod(zx, F.lit(TILE_SIZE)).alias("px"), F.pmod(zy, F.lit(TILE_SIZE)).alias("py"), "temperature")
-    return _coloured(pix, "temperature", TEMPERATURE_SCALE)
-
-
-def temperature_tiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Zoom 0..3 tiles per year straight from the station samples."""
-    run = run_folder(spark, "temperature_tiles", out_dir)
-    return _store_tiles(sample_tiles(spark, _samples(spark, tables_dir)), run)
-
-
-def _clamp_lat(v: Column) -> Column:
-    return F.least(F.greatest(v, F.lit(-89)), F.lit(90)).cast("int")
-
-
-def _wrap_lon(v: Column) -> Column:
-    return (F.pmod(v + 180, F.lit(360)) - 180).cast("int")
-
-
-def grid_tiles(spark: SparkSession, grid: DataFrame, value: str, scale, zooms=TILE_ZOOMS) -> DataFrame:
-    """Tile pixels coloured by bilinear interpolation between the four grid
-    cells around each pixel.  The four corner values are attached once per
-    grid square (a few per cell), so the pixel table meets the grid in a
-    single equi-join."""
-    years = sorted(int(r[0]) for r in grid.select("year").distinct().collect())
-    if not years:
-        return spark.createDataFrame([], ", ".join(f"{c} int" for c in TILE_COLUMNS))
-    pix = tile_pixels(spark, years, zooms).select(
-        "*", _clamp_lat(F.ceil("lat")).alias("lat_c"), _clamp_lat(F.floor("lat")).alias("lat_f"),
-        _wrap_lon(F.floor("lon")).alias("lon_f"),
-        (F.col("lon") - F.floor("lon")).alias("u"), (F.ceil("lat") - F.col("lat")).alias("v"))
-    squares = pix.select("year", "lat_c", "lat_f", "lon_f").distinct()
-    g = grid.select("year", "lat", "lon", F.col(value).alias("val"))
-    corners = {"ca": ("lat_c", F.col("lon_f")), "cb": ("lat_c", _wrap_lon(F.col("lon_f") + 1)),
-               "cc": ("lat_f", F.col("lon_f")), "cd": ("lat_f", _wrap_lon(F.col("lon_f") + 1))}
-    for name, (lat_col, lon_expr) in corners.items():
-        keyed = squares.withColumn("__lat", F.col(lat_col)).withColumn("__lon", lon_expr)
-        squares = keyed.hint("merge").join(g.select("year", F.col("lat").alias("__lat"), F.col("lon").alias("__lon"),
-                                      F.col("val").alias(name)), ["year", "__lat", "__lon"], "left"
-                             ).drop("__lat", "__lon")
-    # The exploded pixel table is far larger than its estimate: never broadcast it.
-    joined = pix.join(squares.hint("merge"), ["year", "lat_c", "lat_f", "lon_f"])
-    u, v = F.col("u"), F.col("v")
-    val = ((1 - u) * (1 - v) * F.col("ca") + u * (1 - v) * F.col("cb") + (1 - u) * v * F.col("cc")
-           + u * v * F.col("cd"))
-    return _coloured(joined.withColumn("value", val), "value", scale)
-
-
-def deviation_tiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                    normal_years: tuple[int, int] = NORMAL_YEARS,
-                    recent_years: tuple[int, int] = RECENT_YEARS) -> DataFrame:
-    """Zoom 0..3 tiles of each recent year's deviation grid."""
-    run = run_folder(spark, "deviation_tiles", out_dir)
-    dev = _stored_deviations(spark, tables_dir, run, normal_years, recent_years)
-    return _store_tiles(grid_tiles(spark, dev, "deviation", DEVIATION_SCALE), run)

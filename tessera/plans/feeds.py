@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import code_point_length
 from ..operators.positions import with_positions
-from ..session import run_folder
+from ..session import exists, folder_names, run_folder
 from ..sources.messages import (clean_messages, countless_rows, one_per_delivery, read_jsonl,
                                 write_jsonl)
 from ..sources.tables import read_table, write_parquet
@@ -86,12 +86,27 @@ def dedup_messages_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_per_key(loaded_messages(spark, tables_dir), ["user", "text"])
 
 
-def merge_feed_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert all feeds into one table keyed by text (latest delivery wins)
-    and store it."""
-    run = run_folder(spark, "merge_feed_updates", out_dir)
-    merged = latest_per_key(loaded_messages(spark, tables_dir), ["text"])
-    return write_parquet(merged, os.path.join(run, "messages_by_text"))
+def merge_into(batch: DataFrame, target: str) -> DataFrame:
+    """Upsert ``batch`` into the table in folder ``target`` and return the result.
+
+    Every merge reads the latest complete version and writes the next one, so
+    readers never see half a merge, and one that broke off is left aside."""
+    spark = batch.sparkSession
+    versions = sorted(int(name.removeprefix("version=")) for name in folder_names(spark, target) if name.startswith("version="))
+    complete = [v for v in versions if exists(spark, f"{target}/version={v}/_SUCCESS")]
+    merged = latest_per_key(batch, ["text"])
+    if complete:
+        merged = upsert_by_text(spark.read.schema(merged.schema).parquet(f"{target}/version={complete[-1]}"), batch)
+    path = f"{target}/version={versions[-1] + 1 if versions else 0}"
+    merged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    return spark.read.schema(merged.schema).parquet(path)
+
+
+def merge_feed_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None, target: str | None = None) -> DataFrame:
+    """Upsert all feeds into one table keyed by text; the latest delivery wins.
+    ``target`` names the table's folder; without it a new table is made."""
+    target = target or os.path.join(run_folder(spark, "merge_feed_updates", out_dir), "messages_by_text")
+    return merge_into(loaded_messages(spark, tables_dir), target)
 
 
 def with_keyword_flags(messages: DataFrame) -> DataFrame:

@@ -83,6 +83,17 @@ def sample_pixels_systematic(spark: SparkSession, tables_dir: str, k: int = SEED
     return picked.select((F.col("pos") / stride).cast("int").alias("i"), "image_id", "x", "y", "argb")
 
 
+def sample_with_replacement(spark: SparkSession, tables_dir: str, k: int = SEEDS, seed: int = 7) -> DataFrame:
+    """k independent draws from all pixels.
+
+    Draw i takes the pixel with the smallest hash of seed, i and its place, so
+    one scan makes all draws, and they depend on no order or partitioning."""
+    row = ["image_id", "x", "y", "argb"]
+    draws = [F.min(F.struct(F.xxhash64(F.lit(seed), F.lit(i), *row).alias("ticket"), *row)) for i in range(k)]
+    drawn = _pixels(spark, tables_dir).agg(F.array(*draws).alias("draws")).select(F.posexplode("draws").alias("i", "d"))
+    return drawn.filter("d IS NOT NULL").select("i", *[f"d.{c}" for c in row])
+
+
 def density_plan(cell_counts: dict[tuple, int], n: int, k: int) -> list[tuple[int, tuple, int]]:
     """``(i, cell, in-cell position)`` of the k density seeds.
 

@@ -40,10 +40,6 @@ def parse_article_dump(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Validate every line of the dump; write the parsed articles and a
     quarantine of invalid lines (``doc_id, line``); return the parsed table."""
     run = run_folder(spark, "parse_article_dump", out_dir)
-    return _parse_and_store(spark, tables_dir, run)
-
-
-def _parse_and_store(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "articles").select("doc_id", "line")
     write_parquet(invalid_lines(raw), os.path.join(run, "quarantine"))
     return write_parquet(valid_articles(raw), os.path.join(run, "articles"))
@@ -87,8 +83,9 @@ def rank_languages(spark: SparkSession, tables_dir: str, terms: list[str] = LANG
     """The term-ranking job: parse the dump (quarantining bad lines), count
     articles per language name, keep zero counts, rank, and store the table."""
     run = run_folder(spark, "rank_languages", out_dir)
-    articles = _parse_and_store(spark, tables_dir, run)
-    return write_parquet(rank_terms(articles, terms).coalesce(1), os.path.join(run, "ranked"))
+    raw = read_table(spark, tables_dir, "articles").select("doc_id", "line")
+    write_parquet(invalid_lines(raw), os.path.join(run, "quarantine"))
+    return write_parquet(rank_terms(valid_articles(raw), terms).coalesce(1), os.path.join(run, "ranked"))
 
 
 def rank_languages_present(spark: SparkSession, tables_dir: str,

@@ -150,6 +150,17 @@ def sample_stratified(df: DataFrame, per_group: int, group: str, seed: int, key:
     return df.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") <= per_group).drop("__n")
 
 
+def posting_vectors_spread(spark: SparkSession, tables_dir: str, least: int = 500) -> DataFrame:
+    """One row that tells how far apart neighbouring languages lie in the
+    posting vectors.  From ``least`` on, clusters stay within a language, and
+    starting points should be sampled per language (``stratified``)."""
+    lang, x = F.col("lang_index"), F.col("x")
+    apart = F.when(F.max(lang) > F.min(lang), F.expr("(max(x) - min(x)) DIV (max(lang_index) - min(lang_index))"))
+    return posting_vectors(spark, tables_dir).agg(
+        F.count(x).alias("vectors"), F.count_distinct(lang).cast("int").alias("languages"), apart.cast("int").alias("spread"),
+    ).withColumn("sampling", F.when(F.col("spread") < least, "uniform").when(F.col("spread") >= least, "stratified"))
+
+
 def sample_vectors_uniform(spark: SparkSession, tables_dir: str, k: int = 45, seed: int = 42) -> DataFrame:
     return sample_uniform(posting_vectors(spark, tables_dir), k, seed, "question_id")
 

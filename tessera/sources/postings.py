@@ -37,8 +37,9 @@ def problem(p: DataFrame) -> Column:
 
 
 def distinct_postings(raw: DataFrame) -> DataFrame:
-    """One row per id (rows equal in id are copies)."""
-    return raw.select(*COLUMNS).dropDuplicates(["id"])
+    """One row per id.  Rows equal in id are copies, so whole rows are compared:
+    filters on any column then reach the scan."""
+    return raw.select(*COLUMNS).distinct()
 
 
 def valid_postings(raw: DataFrame) -> DataFrame:

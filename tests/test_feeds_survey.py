@@ -60,3 +60,15 @@ def test_hand_survey_rows(spark):
     got = survey.summarize(df).collect()
     assert [r.age for r in got] == ["elder", "young", "young", "active", "active", "elder"]
     assert (got[0].primary_needs, got[0].work, got[0].other) == (1.0, 0.5, 2.0)
+
+
+def test_merges_give_the_same_table_in_any_order(spark, scratch):
+    schema = "seq long, user string, text string, retweets int"
+    one = spark.createDataFrame([(1, "a", "x", 1), (4, "a", "y", 2)], schema)
+    two = spark.createDataFrame([(3, "b", "x", 9), (2, "b", "y", 0), (5, "b", "z", 0)], schema)
+    tables = []
+    for name, batches in (("forward", [one, two, two]), ("backward", [two, one])):
+        for batch in batches:
+            merged = feeds.merge_into(batch, f"{scratch}/merged-{name}")
+        tables.append(sorted(tuple(r) for r in merged.collect()))
+    assert tables[0] == tables[1] == [(3, "b", "x", 9), (4, "a", "y", 2), (5, "b", "z", 0)]

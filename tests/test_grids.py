@@ -44,7 +44,7 @@ def test_grid_normals_and_deviations_agree(spark, sf_small):
     grid = {(r.year, r.lat, r.lon): r.temperature for r in C.temperature_grid(spark, sf_small).collect()}
     years = sorted({k[0] for k in grid})
     assert len(grid) == len(years) * 180 * 360
-    samples = [tuple(r) for r in C._samples(spark, sf_small).filter(f"year = {years[0]}").select("lat", "lon", "temperature").collect()]
+    samples = [tuple(r) for r in C.yearly_samples(spark, sf_small).filter(f"year = {years[0]}").select("lat", "lon", "temperature").collect()]
     for lat, lon in [(0, 0), (90, -180), (-89, 179), (45, 7)]:
         assert grid[years[0], lat, lon] == pytest.approx(plain((lat, lon), samples), abs=1e-6)
     normal = {(r.lat, r.lon): r.temperature for r in C.climate_normals(spark, sf_small).collect()}

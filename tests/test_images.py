@@ -121,3 +121,14 @@ def test_quantize_palette(spark, odd_dir):
     got = {(r.x, r.y): ((r.argb >> 16) & 255, (r.argb >> 8) & 255, r.argb & 255)
            for r in out.filter(F.col("image_id") == int(img)).collect()}
     assert got == want
+
+
+def test_draws_with_replacement(spark, scratch):
+    folder = f"{scratch}/four-pixels"
+    rows = [(1, x, 0, 100 + x) for x in range(4)]
+    spark.createDataFrame(rows, "image_id long, x int, y int, argb int").write.parquet(f"{folder}/pixels.parquet")
+    got = [tuple(r) for r in images.sample_with_replacement(spark, folder, k=400).collect()]
+    assert [r[0] for r in got] == list(range(400)) and {r[1:] for r in got} == set(rows)
+    assert all(60 <= sum(r[2] == x for r in got) <= 140 for x in range(4))
+    spark.createDataFrame([], "image_id long, x int, y int, argb int").write.parquet(f"{folder}/none/pixels.parquet")
+    assert images.sample_with_replacement(spark, f"{folder}/none").count() == 0

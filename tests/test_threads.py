@@ -101,3 +101,23 @@ def test_profile_hand_case(spark):
     df = spark.createDataFrame(rows, "question_id long, lang_index int, x int, y int, cluster int")
     r = clusters.profile(df, [(0, 0, 0)]).collect()[0]
     assert (r.language, r.percent, r.size, r.median_score) == ("JavaScript", 75.0, 4, 3)
+
+
+def test_start_centres_and_nearest_hand_case(spark):
+    values = spark.createDataFrame([(0, 0, 1, 4), (0, 0, 7, 2), (1, 50000, 5, 1)], "lang_index int, x int, y int, n long")
+    # Six vectors: positions 0, 2 and 4 of 1 1 1 1 7 7; a language with one vector gets one centre.
+    assert clusters.start_centres(values) == [(0, 0, 1), (1, 0, 1), (2, 0, 7), (3, 50000, 5)]
+    got = {r.y: (r.cluster, r.distance) for r in clusters.assign(values, [(0, 0, 3), (1, 0, 11), (2, 50000, 0)]).collect()}
+    assert got == {1: (0, 4), 7: (0, 16), 5: (2, 25)}
+    assert clusters.update(values, [(0, 0, 3), (1, 0, 11), (2, 50000, 0)]) == ([(0, 0, 3), (1, 0, 11), (2, 50000, 5)], {0: 6, 2: 1})
+
+
+def test_spread(spark, sf_small):
+    vecs = threads.posting_vectors(spark, sf_small).toPandas()
+    (r,) = threads.posting_vectors_spread(spark, sf_small).collect()
+    assert (r.vectors, r.languages, r.spread, r.sampling) == (len(vecs), vecs.lang_index.nunique(), 50000, "stratified")
+
+
+def test_stratified_sample_has_three_per_language(spark, data_root):
+    got = threads.sample_vectors_stratified(spark, f"{data_root}/sf0.1").groupBy("lang_index").count().collect()
+    assert len(got) == 15 and all(r["count"] == 3 for r in got)

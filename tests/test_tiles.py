@@ -1,6 +1,8 @@
 import math
+import os
 
 from tessera.plans import climate as C
+from tessera.plans import tiles as T
 
 
 def _corner(z, x, y):
@@ -38,13 +40,13 @@ def _close(a, b):
     return len(a) == len(b) and all(abs(x - y) <= 1 for x, y in zip(a, b))
 
 
-def test_sample_tiles_brute_force(spark):
+def test_sample_tiles_brute_force(spark, scratch):
     # Made-up station samples for two years.
     samples = [(2001, 10.0, 20.0, 15.0), (2001, -40.0, -70.0, -5.0), (2001, 60.0, 100.0, 2.0), (2002, 0.0, 0.0, 30.0)]
     df = spark.createDataFrame(samples, "year int, lat double, lon double, temperature double")
-    got = {(r.year, r.zoom, r.tile_x, r.tile_y, r.px, r.py): (r.r, r.g, r.b, r.a)
-           for r in C.sample_tiles(spark, df, zooms=(0, 1)).collect()}
+    got = {tuple(r[:6]): tuple(r[6:]) for r in T.sample_tiles(df, f"{scratch}/sample-tiles", zooms=(0, 1)).toPandas().to_numpy().tolist()}
     assert len(got) == 2 * (1 + 4) * 256 * 256
+    assert os.path.exists(f"{scratch}/sample-tiles/year=2002/zoom=1/tile_x=1/tile_y=0/image.png")
     by_year = {y: [(a, b, v) for yy, a, b, v in samples if yy == y] for y in (2001, 2002)}
     for key in [(2001, 0, 0, 0, 0, 0), (2001, 0, 0, 0, 17, 200), (2001, 1, 1, 0, 255, 3), (2002, 1, 0, 1, 128, 64),
                 (2001, 1, 0, 1, 0, 0), (2002, 0, 0, 0, 255, 255)]:
@@ -54,13 +56,13 @@ def test_sample_tiles_brute_force(spark):
         assert _close(got[key], want), (key, got[key], want)
 
 
-def test_grid_tiles_bilinear(spark):
+def test_grid_tiles_bilinear(spark, scratch):
     # A made-up deviation grid: value = lat / 10 + lon / 100 on every cell of one year.
     cells = spark.range(180 * 360).selectExpr("2015 AS year", "CAST(-89 + id DIV 360 AS INT) AS lat",
                                               "CAST(-180 + id % 360 AS INT) AS lon")
     grid = cells.selectExpr("year", "lat", "lon", "lat / 10.0 + lon / 100.0 AS deviation")
-    got = {(r.zoom, r.tile_x, r.tile_y, r.px, r.py): (r.r, r.g, r.b)
-           for r in C.grid_tiles(spark, grid, "deviation", C.DEVIATION_SCALE, zooms=(0, 1)).collect()}
+    got = {tuple(r[1:6]): tuple(r[6:9])
+           for r in T.grid_tiles(grid, "deviation", f"{scratch}/grid-tiles", zooms=(0, 1)).toPandas().to_numpy().tolist()}
     assert len(got) == 5 * 256 * 256
 
     def cell(la, lo):
