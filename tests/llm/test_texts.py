@@ -60,3 +60,20 @@ def test_conversations(spark):
         (1, 0, 1, None, 0, "Shall we meet on Monday?\nBring the maps."), (1, 1, 2, 1, 1, "Yes, at noon."), (1, 2, 4, 1, 1, "Which maps?"),
         (1, 3, 3, 2, 2, "Fine."), (5, 0, 5, None, 0, "Hello"), (6, 0, 6, None, 0, "")]
     assert quotes.conversations(spark.createDataFrame([], "message_id long, sent int, text string")).count() == 0
+
+
+def test_repeated_messages_stay_in_their_conversations(spark):
+    # Made-up mail: two conversations share the middle message "ok", and later ones repeat whole passages.
+    rows = [(1, "Hi"), (2, "Yo"), (3, "> Yo\nok"), (4, "> Hi\nok"), (5, ">> Yo\n> ok\nz"), (6, ">> Hi\n> ok\nx"),
+            (7, ">> Yo\nonly the older quotation is left"),
+            (8, "Hi"), (9, "> Hi\nok"), (10, ">> Hi\n> ok\nlate"),  # as 1 and 4: the latest counts
+            (11, "Yo\nand more"), (12, "> Yo\n> and more\nok"), (13, "> Hi\nok"), (14, ">> and more\n> ok\nquoted in part")]
+    mail = spark.createDataFrame([(i, i, text) for i, text in rows], "message_id long, sent int, text string")
+    for slots in ("3", "40"):  # keys within one slot, and over several
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", slots)
+        try:
+            links = {r.message_id: r.parent_id for r in quotes.link_quotes(mail).collect()}
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
+        assert links == {3: 2, 4: 1, 5: 3, 6: 4, 7: 2, 9: 8, 10: 9, 12: 11, 13: 8, 14: 12}
