@@ -1,9 +1,10 @@
-"""Licence families of paragraphs.
+"""Licence notices and their families.
 
 A logistic regression over sparse word n-grams is trained on the notices below,
 whole and damaged, against paragraphs of the corpus.  Its margins are
-calibrated so that unfamiliar paragraphs go to the class ``unknown``, and a
-prediction counts only if the paragraph also holds most of a notice's wording.
+calibrated so that unfamiliar wording goes to the class ``unknown``.  It judges
+every run of words that holds most of a notice, on one line or wrapped over
+several, alone or inside a longer paragraph.
 """
 
 from __future__ import annotations
@@ -39,12 +40,16 @@ BACKGROUND = 5000
 WORDING = 0.6
 
 
-def _paragraphs(words) -> tuple[np.ndarray, np.ndarray]:
-    """First word of every paragraph (a line with words), and its text's number."""
-    lines = np.concatenate([[0], np.cumsum(words.data == 10)])[words.starts] if len(words.starts) else np.zeros(0, int)
+def _places(words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word its text, its line (number among the text's lines with
+    words, from 0) and the first word of its paragraph, which ends at a blank line."""
+    n = len(words.starts)
+    breaks = np.concatenate([[0], np.cumsum(words.data == 10)])[words.starts]
     text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-    first = np.flatnonzero(np.concatenate([[True], (lines[1:] != lines[:-1]) | (text[1:] != text[:-1])])) if len(lines) else np.zeros(0, int)
-    return first, text[first]
+    new_text = np.diff(text, prepend=-1) > 0
+    line = np.cumsum(new_text | (np.diff(breaks, prepend=0) > 0))
+    first = np.maximum.accumulate(np.where(new_text | (np.diff(breaks, prepend=0) > 1), np.arange(n), 0))
+    return text, line - line[words.bounds[text]], first
 
 
 def _grams(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -95,7 +100,9 @@ class Classifier:
             self.scale = scale
             losses[scale] = -np.log(self._probabilities(x, first, sizes)[held, y[held]] + 1e-9).mean() if held.any() else 0
         self.scale = min(losses, key=losses.get)
-        self.wording = [(k, np.unique(next(words_of(pa.array([n]))).hashes)) for k, n in notices]
+        hashes = [(k, next(words_of(pa.array([n]))).hashes) for k, n in notices]
+        self.wording = [(k, np.unique(h), len(h)) for k, h in hashes]
+        self.known = np.unique(np.concatenate([h for _, h in hashes]))
 
     def _probabilities(self, x: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         sums = np.add.reduceat(self.weights[x[:, 0]] + self.weights[x[:, 1]], first, axis=0)
@@ -103,21 +110,63 @@ class Classifier:
         e = np.exp(z - z.max(axis=1, keepdims=True))
         return e / e.sum(axis=1, keepdims=True)
 
+    def _windows(self, words, first: np.ndarray) -> list[tuple[int, int, int, float]]:
+        """Runs of words that hold most of a notice: first word, end, family and
+        share of the notice's words.  All windows of a paragraph are compared
+        that are a little longer than the notice, as comment signs come between
+        its lines."""
+        at = np.minimum(np.searchsorted(self.known, words.hashes), len(self.known) - 1)
+        places = np.flatnonzero(self.known[at] == words.hashes)
+        at, found = at[places], []
+        for family, notice, length in self.wording:
+            of = np.isin(self.known, notice)[at]
+            p, word = places[of], at[of]
+            least, width = WORDING * len(notice), length + length // 4 + 2
+            if len(p) < least:
+                continue
+            # A word counts once in a window: for those that begin after the same word before it.
+            order = np.argsort(word, kind="stable")
+            before = np.full(len(p), -1)
+            same = word[order][1:] == word[order][:-1]
+            before[order[1:][same]] = p[order[:-1][same]]
+            begins = np.maximum(np.maximum(p - width, before) + 1, first[p])
+            held = np.searchsorted(np.sort(begins), p, side="right") - np.searchsorted(p, p)
+            starts, held = p[held >= least], held[held >= least]
+            done = i = 0
+            while i < len(starts):
+                if starts[i] < done:
+                    i += 1
+                    continue
+                to = np.searchsorted(starts, starts[i] + width)
+                spans = []
+                for s in starts[i:to][held[i:to] == held[i:to].max()].tolist():
+                    here = slice(*np.searchsorted(p, [s, s + width]))
+                    here = slice(here.start, here.start + int((first[p[here]] == first[s]).sum()))
+                    spans.append((int(p[here][np.unique(word[here], return_index=True)[1].max()]) + 1 - s, s))
+                size, start = min(spans)
+                found.append((start, start + size, family, float(held[i:to].max() / len(notice))))
+                done = start + size
+        return found
+
     def classify(self, words) -> list[tuple[int, int, int, float, float]]:
-        """Licence paragraphs: text, paragraph from 0, family, probability and
-        the share of the best notice's words that it holds."""
-        first, text = _paragraphs(words)
-        if not len(first):
+        """Licence notices: text, line on which it begins, family, probability
+        and the share of the best notice's words that it holds."""
+        if not len(words.hashes):
             return []
-        sizes = np.diff(np.append(first, len(words.hashes)))
-        p = self._probabilities(_grams(words.hashes, first), first, sizes)
-        found = []
-        for i in np.flatnonzero(p.argmax(axis=1) > 0):
-            family, held = int(p[i].argmax()), words.hashes[first[i]: first[i] + sizes[i]]
-            match = max(np.isin(n, held).mean() for k, n in self.wording if k == family)
-            if match >= WORDING:
-                found.append((int(text[i]), int(i - np.searchsorted(text, text[i])), family, float(p[i, family]), float(match)))
-        return found
+        text, line, first = _places(words)
+        windows = self._windows(words, first)
+        if not windows:
+            return []
+        sizes = np.array([b - a for a, b, _, _ in windows])
+        begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        p = self._probabilities(_grams(np.concatenate([words.hashes[a:b] for a, b, _, _ in windows]), begins), begins, sizes)
+        sure = [(match, float(p[i, k]), a, b, k) for i, (a, b, k, match) in enumerate(windows) if p[i].argmax() == k]
+        taken, found = np.zeros(len(words.hashes), dtype=bool), []
+        for match, chance, a, b, k in sorted(sure, key=lambda x: (-x[0], x[2] - x[3], -x[1], x[2])):
+            if not taken[a:b].any():
+                taken[a:b] = True
+                found.append((int(text[a]), int(line[a]), k, chance, match))
+        return sorted(found)
 
 
 def train(docs: DataFrame, most: int = BACKGROUND) -> Classifier:
@@ -133,8 +182,8 @@ def train(docs: DataFrame, most: int = BACKGROUND) -> Classifier:
 
 
 def find_licences(docs: DataFrame, model: Classifier) -> DataFrame:
-    """Licence paragraphs of ``docs``: ``doc_id``, ``paragraph`` (number among
-    the lines with words, from 0), ``family``, ``probability`` and ``wording``.
+    """Licence notices in ``docs``: ``doc_id``, ``paragraph`` (number of the line
+    on which it begins, among those with words, from 0), ``family``, ``probability`` and ``wording``.
     Whole texts are read; null and empty ones have none."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,6 +198,6 @@ def find_licences(docs: DataFrame, model: Classifier) -> DataFrame:
 
 
 def scan_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Licence paragraphs of every row of ``documents``."""
+    """Licence notices in every row of ``documents``."""
     docs = table(spark, tables_dir, "documents")
     return find_licences(docs, train(docs))

@@ -50,6 +50,23 @@ def test_licence_paragraphs(spark):
     assert licences.find_licences(docs.limit(0), licences.train(docs.limit(0))).count() == 0
 
 
+def test_wrapped_licence_notices(spark):
+    bsd = """ * Copyright (c) 2020, the authors
+ *
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or"""
+    prose = "the boat went in and out of the harbour with the tide " * 40
+    rows = [(1, bsd), (2, gpl), (3, prose + "Released under the MIT License. " + prose), (4, prose), (5, "Released under the\n\nMIT License."),
+            (6, "Released under the MIT License.\nReleased under the MIT License.")]
+    rows += [(10 + i, f"plain line {i} about nothing\nand the {i} next of them") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licences.find_licences(docs, licences.train(docs)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(1, 2, "bsd"), (2, 0, "gpl"), (3, 0, "mit"), (6, 0, "mit"), (6, 1, "mit")]
+
+
 def test_conversations(spark):
     # Made-up mail: 3 answers 2, which answers 1; 4 answers 1; 5 quotes nothing known.
     rows = [(1, 10, "Shall we meet on Monday?\nBring the maps."), (2, 20, "> Shall we meet on Monday?\n> Bring the maps.\nYes, at noon."),
