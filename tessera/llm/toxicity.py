@@ -1,11 +1,11 @@
 """Toxicity from the nearest labelled examples.
 
-Examples and documents are TF-IDF vectors over terms that tell the classes
-apart.  An inverted index keeps, for every term and block of examples, the
-largest weight; these bound the cosine of all examples of a block from above,
-so that exact cosines are computed only for blocks that may hold one of the
-nearest.  The nearest vote with their similarity, and votes are calibrated on
-the examples themselves, each leaving itself out.
+Examples and documents are TF-IDF vectors over all terms that more than one
+example has; a term weighs more the more it says about the label, for or
+against.  Cosines with all examples are exact: terms that many examples share
+are multiplied as a matrix, the others come from an inverted index.  The nearest
+vote with their similarity, and votes are calibrated on the examples
+themselves, each leaving itself out.
 """
 
 from __future__ import annotations
@@ -22,13 +22,12 @@ from .storage import stored, table
 from .words import _POWERS, _VALUES, Words, mixed, words_of
 
 MAX_LABELLED = 8000
-MAX_TERMS = 8192
-LEAST_DOCS = 4
-LEAST_EVIDENCE = 12.0
-LEAST_SHARE = 0.9
+LEAST_DOCS = 2
+LEAST_GAIN = 1e-4
 PREFIXES = (4, 5, 6, 8)
 NEIGHBOURS = 15
-BLOCK = 32
+COMMON = 1 / 16
+POSTINGS = 1 << 20
 THRESHOLD = 0.3
 
 
@@ -72,14 +71,14 @@ def _term_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 class Index:
-    """Labelled examples in an inverted index with block maxima."""
+    """Labelled examples in an inverted index."""
 
     def __init__(self, terms: np.ndarray, idf: np.ndarray, base: float) -> None:
         order = np.argsort(terms)
         self.terms, self.idf = terms[order], idf[order]
         self.base = self.bare = base
         self.knots = np.array([[0.0, base], [1.0, base]])
-        self.ids, self.labels = np.zeros(0, np.int64), np.zeros(0)
+        self.ids, self.labels, self.matrix = np.zeros(0, np.int64), np.zeros(0), None
 
     def vectors(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Unit vectors of all texts: where each starts, its terms, their weights."""
@@ -93,60 +92,77 @@ class Index:
         length = np.sqrt(np.bincount(owner, weight ** 2, n))
         return np.searchsorted(owner, np.arange(n + 1)), term, weight / length[owner]
 
-    def add(self, ids: list[int], labels: list[int], vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """Take the examples, those with the same strongest term together."""
-        order = sorted(range(len(ids)), key=lambda i: (vectors[i][0][np.argmax(vectors[i][1])] if len(vectors[i][0]) else -1, labels[i], ids[i]))
-        bare = [labels[i] for i in order if not len(vectors[i][0])]
-        self.bare = (sum(bare) + self.base) / (len(bare) + 1)
-        order = [i for i in order if len(vectors[i][0])]
-        self.ids, self.labels = np.array([ids[i] for i in order], dtype=np.int64), np.array([labels[i] for i in order], dtype=float)
-        term = np.concatenate([np.zeros(0, int), *[vectors[i][0] for i in order]])
-        weight = np.concatenate([np.zeros(0), *[vectors[i][1] for i in order]])
-        example = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
-        self.maxima = np.zeros((len(self.terms), -(-len(order) // BLOCK)), dtype=np.float32)
-        np.maximum.at(self.maxima, (term, example // BLOCK), np.nextafter(weight.astype(np.float32), np.float32(2)))
-        by_term = np.lexsort((example, term))
-        self.example, self.weight = example[by_term], weight[by_term]
+    def add(self, ids: np.ndarray, labels: np.ndarray, first: np.ndarray, term: np.ndarray, weight: np.ndarray) -> None:
+        """Take the examples; the vector of number i is ``first[i]`` to ``first[i + 1]``."""
+        sizes = np.diff(first)
+        bare = labels[sizes == 0]
+        self.bare = (bare.sum() + self.base) / (len(bare) + 1)
+        self.ids, self.labels = ids[sizes > 0], labels[sizes > 0].astype(float)
+        example = np.repeat(np.arange(len(self.ids), dtype=np.int32), sizes[sizes > 0])
+        by_term = np.argsort(term, kind="stable")
+        self.example, self.weight = example[by_term], weight[by_term].astype(np.float32)
         self.first = np.searchsorted(term[by_term], np.arange(len(self.terms) + 1))
-        votes = np.array([self.vote(*vectors[i], leave=n)[0] for n, i in enumerate(order)])
-        self.knots = _rising(votes, self.labels, self.base)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, leave: int = -1, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of largest cosine, ties to the earlier one."""
-        bounds = weights @ self.maxima[terms]
-        order = np.argsort(-bounds, kind="stable")
-        order = order[bounds[order] > 0]
-        scores, done, least = np.zeros(len(self.ids)), 0, 0.0
-        step = -(-2 * k // BLOCK) + 1
-        while done < len(order) and bounds[order[done]] >= least:
-            take = order[done: done + step]
-            take = take[bounds[take] >= least]
-            wanted = np.zeros(self.maxima.shape[1], dtype=bool)
-            wanted[take] = True
-            for t, w in zip(terms, weights):
-                a, b = self.first[t], self.first[t + 1]
-                here = wanted[self.example[a:b] // BLOCK]
-                scores[self.example[a:b][here]] += w * self.weight[a:b][here]
-            if leave >= 0:
-                scores[leave] = 0
-            done, step = done + len(take), len(order)
-            least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-        near = np.flatnonzero(scores >= max(least, 1e-12))
-        near = near[np.argsort(-scores[near], kind="stable")][:k]
-        return near, scores[near]
-
-    def vote(self, terms: np.ndarray, weights: np.ndarray, leave: int = -1) -> tuple[float, np.ndarray]:
-        """Share of label 1 among the nearest, each by its similarity; the base
-        share counts as one distant neighbour."""
-        near, cosine = self.nearest(terms, weights, leave)
-        return (cosine @ self.labels[near] + 0.05 * self.base) / (cosine.sum() + 0.05), near
-
-    def score(self, terms: np.ndarray, weights: np.ndarray) -> tuple[float, list[int]]:
-        """Calibrated score and the examples it rests on."""
-        if not len(terms) or not len(self.ids):
-            return self.bare, []
-        vote, near = self.vote(terms, weights)
-        return float(np.interp(vote, *self.knots.T)), self.ids[near[:3]].tolist()
+        if len(self.ids):
+            first = np.append(first[:-1][sizes > 0], len(term))
+            votes = np.concatenate([self.votes(first[at: at + 257], term, weight, at)[0] for at in range(0, len(self.ids), 256)])
+            self.knots = _rising(votes, self.labels, self.base)
+        self.matrix = None  # made again where it is used, so that it need not be sent
+
+    def cosines(self, first: np.ndarray, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Cosine of each vector (a row) with each example (a column)."""
+        n, sizes = len(self.ids), np.diff(self.first)
+        if self.matrix is None:
+            common = sizes > max(1, COMMON * n)
+            self.row = np.where(common, np.cumsum(common) - 1, -1)
+            self.matrix = np.zeros((int(common.sum()), n), dtype=np.float32)
+            here = np.repeat(self.row, sizes)
+            self.matrix[here[here >= 0], self.example[here >= 0]] = self.weight[here >= 0]
+        vector = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        term, weight = term[first[0]: first[-1]], weight[first[0]: first[-1]].astype(np.float32)
+        row = self.row[term]
+        dense = np.zeros((len(first) - 1, len(self.matrix)), dtype=np.float32)
+        dense[vector[row >= 0], row[row >= 0]] = weight[row >= 0]
+        scores = dense @ self.matrix
+        vector, term, weight = vector[row < 0], term[row < 0], weight[row < 0]
+        ends = np.cumsum(sizes[term])
+        at = 0
+        while at < len(term):  # a bounded number of postings at a time, for whole vectors
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + POSTINGS)))
+            to = int(np.searchsorted(vector, vector[to - 1], side="right"))
+            many = sizes[term[at:to]]
+            place = np.arange(many.sum()) + np.repeat(self.first[term[at:to]] - np.cumsum(many) + many, many)
+            low, high = vector[at], vector[to - 1] + 1
+            cell = np.repeat((vector[at:to] - low) * n, many) + self.example[place]
+            scores[low:high] += np.bincount(cell, np.repeat(weight[at:to], many) * self.weight[place], (high - low) * n).reshape(-1, n)
+            at = to
+        return scores.round(5)
+
+    def votes(self, first: np.ndarray, term: np.ndarray, weight: np.ndarray, leave: int | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Share of label 1 among the nearest examples of each vector, each by
+        its similarity, and these examples, ties to the earlier one.  The base
+        share counts as one distant neighbour.  With ``leave``, the vectors are
+        the examples from that number on, and none is its own neighbour."""
+        scores = self.cosines(first, term, weight)
+        if leave is not None:
+            scores[np.arange(len(scores)), leave + np.arange(len(scores))] = 0
+        k = min(NEIGHBOURS, scores.shape[1])
+        votes, nearest = np.zeros(len(scores)), []
+        for i, (row, least) in enumerate(zip(scores, np.partition(scores, -k, axis=1)[:, -k])):
+            near = np.flatnonzero(row >= max(least, 1e-5))
+            near = near[np.argsort(-row[near], kind="stable")][:k]
+            votes[i] = (row[near] @ self.labels[near] + 0.05 * self.base) / (row[near].sum() + 0.05)
+            nearest.append(near)
+        return votes, nearest
+
+    def score(self, first: np.ndarray, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, list[list[int]]]:
+        """Calibrated scores and the examples they rest on."""
+        scores, evidence = np.full(len(first) - 1, float(self.bare)), []
+        for at in range(0, len(scores) if len(self.ids) else 0, 256):
+            part = first[at: at + 257]
+            votes, nearest = self.votes(part, term, weight)
+            scores[at: at + 256] = np.where(np.diff(part) > 0, np.interp(votes, *self.knots.T), self.bare)
+            evidence += [self.ids[near[:3]].tolist() for near in nearest]
+        return scores, evidence or [[]] * len(scores)
 
 
 def _rising(votes: np.ndarray, labels: np.ndarray, base: float) -> np.ndarray:
@@ -162,21 +178,19 @@ def _rising(votes: np.ndarray, labels: np.ndarray, base: float) -> np.ndarray:
     return np.array([[g[0] / g[3], g[1] / g[2]] for g in groups] or [[0.0, base]])
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = MAX_LABELLED, terms: int = MAX_TERMS) -> Index:
-    """Index at most ``most`` labelled documents over the ``terms`` terms whose
-    presence says most about the label."""
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = MAX_LABELLED) -> Index:
+    """Index at most ``most`` labelled documents over all terms that at least
+    ``LEAST_DOCS`` of them have."""
     sample = stored(training_texts(docs, labels, label, most), "labelled")
     total, ones = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     base = (ones + 1) / (total + 2)
     known = (sample.mapInArrow(_term_classes, "term long, ones long, docs long").groupBy("term").agg(F.sum("ones").alias("ones"), F.sum("docs").alias("docs"))
-             .filter(F.col("ones") >= LEAST_DOCS))
-    # How much likelier the labels of a term's documents are with a share of their own than with the base: a
-    # likelihood ratio, which must be too large for chance among a million terms.
-    share = F.least(F.col("ones") / F.col("docs"), F.lit(1 - 1e-9))
-    tells = F.col("ones") * F.log(share / base) + (F.col("docs") - F.col("ones")) * F.log((1 - share) / (1 - base))
-    known = known.withColumn("tells", tells).filter((share >= LEAST_SHARE) & (F.col("tells") >= LEAST_EVIDENCE))
-    rows = known.orderBy(F.desc("tells"), "term").limit(terms).collect()
-    index = Index(np.array([r.term for r in rows], dtype=np.int64).view(np.uint64), np.log((total + 1) / np.array([r.docs for r in rows], dtype=float)), base)
+             .filter(F.col("docs") >= LEAST_DOCS)).toArrow()
+    term, ones, held = (known[c].to_numpy() for c in ("term", "ones", "docs"))
+    # How much likelier the label of a document with the term is at the term's own share than at the base share.
+    share = np.clip(ones / held, 1e-9, 1 - 1e-9)
+    gain = share * np.log(share / base) + (1 - share) * np.log((1 - share) / (1 - base))
+    index = Index(term.view(np.uint64), np.log((total + 1) / held) * np.sqrt(np.maximum(gain, LEAST_GAIN)), base)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,8 +200,11 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int =
                 yield pa.RecordBatch.from_arrays([*[batch[c].slice(words.first, len(first) - 1) for c in ("doc_id", "label")], *lists],
                                                  ["doc_id", "label", "terms", "weights"])
 
-    found = sorted(sample.mapInArrow(vectors, "doc_id long, label int, terms array<int>, weights array<double>").collect())
-    index.add([r.doc_id for r in found], [r.label for r in found], [(np.array(r.terms, dtype=int), np.array(r.weights)) for r in found])
+    found = sample.mapInArrow(vectors, "doc_id long, label int, terms array<int>, weights array<double>").toArrow()
+    found = found.sort_by([("doc_id", "ascending"), ("label", "ascending")]).combine_chunks()
+    terms, weights = (pa.concat_arrays(found[c].chunks) if found[c].num_chunks else pa.array([], found[c].type) for c in ("terms", "weights"))
+    first = np.concatenate([[0], np.cumsum(terms.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+    index.add(found["doc_id"].to_numpy(), found["label"].to_numpy(), first, *(x.flatten().to_numpy(zero_copy_only=False) for x in (terms, weights)))
     return index
 
 
@@ -199,10 +216,10 @@ def score(docs: DataFrame, index: Index) -> DataFrame:
         for batch in batches:
             for words in words_of(batch["text"]):
                 first, term, weight = index.vectors(words)
-                found = [index.score(term[a:b], weight[a:b]) for a, b in zip(first[:-1], first[1:])]
+                scores, evidence = index.score(first, term, weight)
                 yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"].slice(words.first, len(found)), pa.array([s for s, _ in found], pa.float64()),
-                    pa.array([e for _, e in found], pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
+                    batch["doc_id"].slice(words.first, len(scores)), pa.array(scores, pa.float64()),
+                    pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
 
     return docs.select("doc_id", "text").mapInArrow(scored, "doc_id long, score double, evidence array<long>")
 

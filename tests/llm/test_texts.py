@@ -19,6 +19,16 @@ def test_held_out_accuracy(spark, data_root, score, label, least):
     assert right / total >= least
 
 
+def test_toxic_documents_are_found_in_every_language(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    toxic = spark.read.parquet(f"{folder}/labels.parquet").filter("toxic = 1").select("doc_id").distinct()
+    langs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
+    found = toxicity.score_toxicity(spark, folder).filter("held_out").join(toxic, "doc_id").join(langs, "doc_id")
+    recall = {r.lang: r.recall for r in found.groupBy("lang").agg(F.avg("predicted").alias("recall")).collect()}
+    print(recall)
+    assert len(recall) == 4 and min(recall.values()) >= 0.8
+
+
 def odd_rows(spark):
     rows = [(1, None, "x", 0.5), (2, "", None, None), (3, " \n ", "x", 1.0), (None, "word", "x", 1.0), (4, "a " * 50_000, "x", 1.0), (4, "a " * 50_000, "x", 1.0)]
     return spark.createDataFrame(rows, "doc_id long, text string, label string, score double")
