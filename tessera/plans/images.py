@@ -225,7 +225,7 @@ def quantize(pixels: DataFrame, k: int = PALETTE, eta: float = K.ETA, max_rounds
 def quantize_palette(spark: SparkSession, tables_dir: str, k: int = PALETTE, out_dir: str | None = None) -> DataFrame:
     """Per-image 16-colour palettes; the quantized pixels are stored by image."""
     run = run_folder(spark, "quantize_palette", out_dir)
-    out = quantize(_pixels(spark, tables_dir), k).repartition("image_id")
+    out = quantize(_pixels(spark, tables_dir), k).hint("rebalance", "image_id")
     return write_parquet(out, os.path.join(run, "quantized"), partition_by=["image_id"])
 
 

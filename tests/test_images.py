@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -101,6 +103,21 @@ def test_density_sample_brute_force(spark, odd_dir):
     assert got == want
 
 
+def test_large_image_is_written_by_several_tasks(spark, odd_dir):
+    # Small limits, so that a small image counts as large and arrives from several tasks.
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+             "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        files = images.quantize_palette(spark, odd_dir).inputFiles()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(files) > len({os.path.dirname(f) for f in files})
+
+
 def test_quantize_palette(spark, odd_dir):
     assert np.allclose(images.lattice_seeds(16)[:3] * 256, [[0, 0, 0], [0, 85, 0], [0, 170, 0]])
     px = spark.read.parquet(f"{odd_dir}/pixels.parquet")
