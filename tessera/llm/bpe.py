@@ -21,7 +21,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import accumulate, chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +60,14 @@ def sufficient_lookahead(merges: Iterable[tuple[str, str]], suffix: str = "") ->
     return max(seen.values(), default=0)
 
 
+def _with_room(known: dict, most: int) -> dict:
+    """``known`` without its older half, if it is full."""
+    if len(known) >= most:
+        for key in list(islice(known, most // 2)):
+            del known[key]
+    return known
+
+
 class Codec:
     """Encoder and decoder of one tokenizer file, given as its JSON text."""
 
@@ -88,6 +96,7 @@ class Codec:
         # Where white space only separates, words can be encoded, and remembered, one by one.
         self.by_word = self._runs(" a  b") == self._runs("a") + self._runs("b")
         self.words: dict[str, tuple[int, ...]] = {}
+        self.runs: dict[str, tuple[int, ...]] = {}
 
     def _runs(self, text: str) -> list[str]:
         if self.library.normalizer is not None:
@@ -135,23 +144,42 @@ class Codec:
                 for run in self._runs(part):
                     yield from self.stream(run)
 
+    def _new_words(self, words: list[str]) -> Iterator[tuple[int, ...]]:
+        """Ids of each word.  The words are split into runs in one call, and runs are remembered too."""
+        text = " ".join(words)
+        known = _with_room(self.runs, CACHED_WORDS)
+        special = bool(self.added and self.added_pattern.search(text))
+        if self.library.normalizer is not None:
+            text = self.library.normalizer.normalize_str(text)
+        parts = text.split(" ")
+        if special or len(parts) != len(words):
+            yield from (tuple(self._ids(word)) for word in words)
+            return
+        runs = iter(self.library.pre_tokenizer.pre_tokenize_str(text))
+        run, (start, _) = next(runs, ("", (len(text), 0)))
+        for end in accumulate(len(part) + 1 for part in parts):
+            found: tuple[int, ...] = ()
+            while start < min(end, len(text)):
+                ids = known.get(run)
+                if ids is None:
+                    ids = known[run] = tuple(self.stream(run))
+                found += ids
+                run, (start, _) = next(runs, ("", (len(text), 0)))
+            yield found
+
     def encode(self, text: str) -> list[int]:
         """Ids of a text; literal special tokens in it become their ids."""
         if not self.by_word:
             return list(self._ids(text))
         # str.split() also splits at the separators U+001C to U+001F, which are no white space here.
         words = re.split(r"[^\S\x1c-\x1f]+", text) if re.search("[\x1c-\x1f]", text) else text.split()
-        known, found = self.words, []
-        for word in words:
-            ids = known.get(word)
-            if ids is None:
-                ids = tuple(self._ids(word))
-                if len(word) <= 64:
-                    if len(known) >= CACHED_WORDS:
-                        known.clear()
-                    known[word] = ids
-            found.append(ids)
-        return list(chain.from_iterable(found))
+        known = _with_room(self.words, CACHED_WORDS)
+        new = [word for word in dict.fromkeys(words) if word not in known]
+        long = {word: tuple(self._ids(word)) for word in new if len(word) > 64}
+        short = [word for word in new if word not in long] if long else new
+        if short:
+            known.update(zip(short, self._new_words(short)))
+        return list(chain.from_iterable([long[w] if w in long else known[w] for w in words] if long else map(known.__getitem__, words)))
 
     def decode(self, ids: Iterable[int], step: int = 4096) -> Iterator[str]:
         """The text of ids, in pieces; invalid bytes become U+FFFD."""
