@@ -66,26 +66,54 @@ def fit(points: DataFrame, centres, dims: list[str], weight: str = "w", eta: flo
             return centres, rounds
 
 
+def nearest_local(xyz: np.ndarray, centres: np.ndarray, block: int = 1 << 16) -> tuple[np.ndarray, np.ndarray]:
+    """Index of and squared distance to the nearest centre of each point, in
+    blocks, so that memory doesn't grow with points times centres."""
+    index, d2 = np.empty(len(xyz), dtype=np.int64), np.empty(len(xyz))
+    for at in range(0, len(xyz), block):
+        d = ((xyz[at:at + block, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        index[at:at + block], d2[at:at + block] = np.argmin(d, axis=1), d.min(axis=1)
+    return index, d2
+
+
+def means_local(xyz: np.ndarray, w: np.ndarray, index: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Weighted mean of the points at each centre; an empty one stays."""
+    total = np.bincount(index, weights=w, minlength=len(centres))
+    moved = centres.copy()
+    for j in range(xyz.shape[1]):
+        s = np.bincount(index, weights=w * xyz[:, j], minlength=len(centres))
+        moved[:, j] = np.where(total > 0, s / np.where(total > 0, total, 1), centres[:, j])
+    return moved
+
+
 def fit_local(xyz: np.ndarray, w: np.ndarray, centres: np.ndarray, eta: float = ETA,
               max_rounds: int = MAX_ROUNDS) -> tuple[np.ndarray, int]:
     """The same rounds on one group's weighted points held in memory."""
-    centres = centres.astype(float).copy()
-    rounds = 0
-    while True:
-        rounds += 1
-        d = ((xyz[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-        lab = np.argmin(d, axis=1)
-        tot = np.bincount(lab, weights=w, minlength=len(centres))
-        moved = centres.copy()
-        for j in range(xyz.shape[1]):
-            s = np.bincount(lab, weights=w * xyz[:, j], minlength=len(centres))
-            moved[:, j] = np.where(tot > 0, s / np.where(tot > 0, tot, 1), centres[:, j])
+    centres = centres.astype(float)
+    for rounds in range(1, max_rounds + 1):
+        moved = means_local(xyz, w, nearest_local(xyz, centres)[0], centres)
         shift = ((moved - centres) ** 2).sum(axis=1)
         centres = moved
-        if np.all(shift <= eta) or rounds >= max_rounds:
-            return centres, rounds
-
-
-def nearest_local(xyz: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    d = ((xyz[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-    return np.argmin(d, axis=1)
+        if np.all(shift <= eta):
+            break
+    return centres, rounds
+
+
+def fit_to_snr(xyz: np.ndarray, w: np.ndarray, centres: np.ndarray, least_snr: float,
+               max_rounds: int = MAX_ROUNDS) -> tuple[np.ndarray, int, float | None]:
+    """Rounds until the length of all points is ``least_snr`` times their
+    distance to the nearest centre, that distance is 0, or no centre moves.
+    Returns centres, rounds and the ratio reached (``None`` for distance 0)."""
+    centres = centres.astype(float)
+    length = w @ np.sqrt((xyz ** 2).sum(axis=1))
+    index, _ = nearest_local(xyz, centres)
+    for rounds in range(1, max_rounds + 1):
+        moved = means_local(xyz, w, index, centres)
+        still = np.array_equal(moved, centres)
+        centres = moved
+        index, d2 = nearest_local(xyz, centres)
+        noise = w @ np.sqrt(d2)
+        snr = float(length / noise) if noise else None
+        if still or snr is None or snr >= least_snr:
+            break
+    return centres, rounds, snr

@@ -48,17 +48,18 @@ def write_bytes(path: str, data: bytes) -> None:
         out.write(data)
 
 
-def write_png_per_group(pixels: DataFrame, keys: list[str], x: str, y: str, width: int, height: int,
+def write_png_per_group(pixels: DataFrame, keys: list[str], x: str, y: str, width: int | None, height: int | None,
                         folder: str, name: str = "image.png") -> DataFrame:
     """Write one PNG per group of ``keys`` (pixel columns ``x, y, r, g, b, a``)
     under ``folder/key=value/...``; returns ``keys, path, bytes`` per image.
+    Without ``width`` or ``height``, an image ends at its last pixel.
     Each group holds one image's pixels, so a task never holds more."""
     folder = qualified(pixels.sparkSession, folder)
     schema = ", ".join(f"{k} {t}" for k, t in pixels.select(*keys).dtypes) + ", path string, bytes long"
 
     def draw(pdf: pd.DataFrame) -> pd.DataFrame:
-        img = np.zeros((height, width, 4), dtype=np.uint8)
         xs, ys = pdf[x].to_numpy(int), pdf[y].to_numpy(int)
+        img = np.zeros((height or ys.max() + 1, width or xs.max() + 1, 4), dtype=np.uint8)
         for i, c in enumerate(["r", "g", "b", "a"]):
             img[ys, xs, i] = pdf[c].to_numpy().astype(np.uint8)
         data = encode_png(img)

@@ -202,7 +202,7 @@ def _palette_fn(k: int, eta: float, max_rounds: int):
     def fit_image(pdf: pd.DataFrame) -> pd.DataFrame:
         xyz = pdf[DIMS].to_numpy(float)
         centres, _ = K.fit_local(xyz, pdf["w"].to_numpy(float), seeds, eta, max_rounds)
-        lab = K.nearest_local(xyz, centres)
+        lab, _ = K.nearest_local(xyz, centres)
         q = np.clip(np.floor(centres[lab] * 256), 0, 255).astype("int32")
         return pd.DataFrame({"image_id": pdf["image_id"].to_numpy(), "rb": pdf["rb"].to_numpy("int32"),
                              "gb": pdf["gb"].to_numpy("int32"), "bb": pdf["bb"].to_numpy("int32"),
