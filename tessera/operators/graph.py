@@ -103,3 +103,24 @@ def smallest_shortest_walks(edges: DataFrame, starts: DataFrame, to_goal: DataFr
     for d in done[1:]:
         out = out.unionByName(d)
     return out.select(part, "path")
+
+
+def reachable_pairs(edges: DataFrame, group: str, source: str, target: str, steps: str = "steps") -> DataFrame:
+    """Every pair of nodes of a directed graph with a path from the first to the
+    second, and the length of the shortest one.
+
+    ``edges`` are distinct and lie within a ``group``.  A node on a cycle
+    reaches itself.  Each round extends only the pairs found in the round
+    before, from all sources at once, so there are as many rounds as the
+    longest shortest path has edges."""
+    checkpoint_dir(edges.sparkSession)
+    keys = [group, source, target]
+    step = edges.select(group, F.col(source).alias(target), F.col(target).alias("__next")).checkpoint()
+    found = newest = step.select(group, F.col(target).alias(source), F.col("__next").alias(target), F.lit(1).alias(steps))
+    length = 1
+    while not newest.isEmpty():
+        length += 1
+        longer = newest.join(step, [group, target]).select(group, source, F.col("__next").alias(target)).distinct()
+        newest = longer.join(found.select(*keys), keys, "left_anti").withColumn(steps, F.lit(length)).checkpoint()
+        found = found.unionByName(newest)
+    return found
