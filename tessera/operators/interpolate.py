@@ -4,12 +4,11 @@ For each target the value is sum(v / d^3) / sum(1 / d^3) over all samples
 of the same year, with great-circle distance d in km; a sample under 1 km
 away is returned as is (the nearest one, ties by latitude then longitude).
 
-The work is targets x samples per year, so no pair is ever emitted as a
-row.  Targets are dealt into chunks per year; the samples of a year are
-copied once per chunk (samples x chunks rows, not pairs); each
-(year, chunk) group then meets its samples in one cogrouped pandas step
-that does the distance work as a NumPy matrix product in bounded blocks.
-Groups stay small however many years or targets there are.
+The work is targets x locations, so no pair is ever emitted as a row.
+Targets are dealt into chunks and locations into parts; each pair of them
+meets in one cogrouped pandas step that does the distance work as a NumPy
+matrix product in bounded blocks, and the sums over the parts are added up.
+Groups stay small however many targets or locations there are.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from pyspark.sql import functions as F
 from ..functions.geo import EARTH_RADIUS_KM
 
 NEAR_KM = 1.0
-POWER = 3
 TARGETS_PER_GROUP = 4096
 LOCATIONS_PER_GROUP = 50_000
 _BLOCK = 2048
@@ -35,67 +33,6 @@ def _unit(lat_deg: np.ndarray, lon_deg: np.ndarray) -> np.ndarray:
     return np.stack([np.cos(la) * np.cos(lo), np.cos(la) * np.sin(lo), np.sin(la)], axis=1)
 
 
-def idw_values(t_lat, t_lon, s_lat, s_lon, s_val, power: int = POWER, near_km: float = NEAR_KM) -> np.ndarray:
-    """Interpolated values at the targets; samples must be sorted by
-    (lat, lon) so that the first nearest sample wins ties."""
-    out = np.empty(len(t_lat), dtype=np.float64)
-    if len(s_lat) == 0:
-        out[:] = np.nan
-        return out
-    su = _unit(s_lat, s_lon)
-    for start in range(0, len(t_lat), _BLOCK):
-        tu = _unit(t_lat[start:start + _BLOCK], t_lon[start:start + _BLOCK])
-        c = np.clip(tu @ su.T, -1.0, 1.0)
-        d = EARTH_RADIUS_KM * np.arccos(c)
-        nearest = np.argmin(d, axis=1)
-        near = d[np.arange(len(d)), nearest] < near_km
-        with np.errstate(divide="ignore", invalid="ignore"):
-            w = 1.0 / d ** power
-            est = (w @ s_val) / w.sum(axis=1)
-        out[start:start + len(d)] = np.where(near, s_val[nearest], est)
-    return out
-
-
-def _group_fn(keep: list[str]):
-    def fit(key, targets: pd.DataFrame, samples: pd.DataFrame) -> pd.DataFrame:
-        if targets.empty or samples.empty:
-            return pd.DataFrame({c: [] for c in ["year", "lat", "lon", *keep, "temperature"]})
-        s = samples.sort_values(["lat", "lon"], kind="mergesort")
-        vals = idw_values(targets["lat"].to_numpy(float), targets["lon"].to_numpy(float),
-                          s["lat"].to_numpy(float), s["lon"].to_numpy(float), s["temperature"].to_numpy(float))
-        out = {"year": targets["year"].to_numpy(), "lat": targets["lat"].to_numpy(float),
-               "lon": targets["lon"].to_numpy(float)}
-        out.update({c: targets[c].to_numpy() for c in keep})
-        out["temperature"] = vals
-        return pd.DataFrame(out)
-
-    return fit
-
-
-def idw(targets: DataFrame, samples: DataFrame, targets_per_group: int = TARGETS_PER_GROUP,
-        keep: list[str] | None = None) -> DataFrame:
-    """``year, lat, lon, *keep, temperature`` for every ``targets`` row
-    (``year, lat, lon`` doubles, plus integer columns ``keep`` carried
-    through) whose year has ``samples`` (``year, lat, lon, temperature``).
-    Targets in years without samples give no row."""
-    keep = list(keep or [])
-    per_year = targets.groupBy("year").count().agg(F.max("count")).collect()[0][0] or 0
-    chunks = max(1, math.ceil(per_year / targets_per_group))
-    t = targets.select(
-        F.col("year").cast("int").alias("year"), F.col("lat").cast("double").alias("lat"),
-        F.col("lon").cast("double").alias("lon"),
-        *[F.col(c).cast("int").alias(c) for c in keep],
-        F.pmod(F.xxhash64("lat", "lon"), F.lit(chunks)).cast("int").alias("chunk"),
-    )
-    s = samples.select(
-        F.col("year").cast("int").alias("year"), F.col("lat").cast("double").alias("lat"),
-        F.col("lon").cast("double").alias("lon"), F.col("temperature").cast("double").alias("temperature"),
-        F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"),
-    )
-    schema = "year int, lat double, lon double, " + "".join(f"{c} int, " for c in keep) + "temperature double"
-    return t.groupBy("year", "chunk").cogroup(s.groupBy("year", "chunk")).applyInPandas(_group_fn(keep), schema)
-
-
 class WeightedSums:
     """Inverse-distance sums at targets, a column per year, from samples that
     may come in any number of parts."""
@@ -137,19 +74,20 @@ class WeightedSums:
 def _partial_fn(keep: list[str]):
     """Weighted sums of one group of targets over one group of locations."""
     def fit(key, targets: pd.DataFrame, samples: pd.DataFrame) -> pd.DataFrame:
-        columns = ["lat", "lon", *keep, "year", "weighted", "weight", "near_km", "near"]
+        columns = ["lat", "lon", *keep, "year", "weighted", "weight", "near_km", "near_lat", "near_lon", "near"]
         if targets.empty or samples.empty:
             return pd.DataFrame({c: [] for c in columns})
         places = samples.pivot(index=["lat", "lon"], columns="year", values="temperature").sort_index()
         sums = WeightedSums(targets["lat"].to_numpy(float), targets["lon"].to_numpy(float), places.shape[1])
         sums.add(*(places.index.get_level_values(c).to_numpy(float) for c in ("lat", "lon")), places.to_numpy(float))
-        near_km, near = np.full(sums.weight.shape, np.inf), np.zeros(sums.weight.shape)
+        near = np.zeros((4, *sums.weight.shape))
+        near[0] = np.inf
         for at, found in sums.near.items():
-            near_km[at], near[at] = found[0], found[3]
+            near[(slice(None), *at)] = found
         n = places.shape[1]
         out = {c: np.repeat(targets[c].to_numpy(), n) for c in ["lat", "lon", *keep]}
         out |= {"year": np.tile(places.columns.to_numpy(), len(targets)), "weighted": sums.weighted.ravel(), "weight": sums.weight.ravel(),
-                "near_km": near_km.ravel(), "near": near.ravel()}
+                **dict(zip(columns[-4:], near.reshape(4, -1)))}
         return pd.DataFrame(out)[columns]
 
     return fit
@@ -157,9 +95,10 @@ def _partial_fn(keep: list[str]):
 
 def idw_every_year(targets: DataFrame, samples: DataFrame, targets_per_group: int = TARGETS_PER_GROUP,
                    locations_per_group: int = LOCATIONS_PER_GROUP, keep: list[str] | None = None) -> DataFrame:
-    """As ``idw``, for targets (``lat, lon, *keep``, no repeats) that are wanted
-    in every year with samples.  Distances do not depend on the year, so each
-    is computed once and its weight serves all years.  Locations beyond
+    """``year, lat, lon, *keep, temperature`` for every target (``lat, lon`` and
+    whole numbers ``keep``; no repeats) in every year that has ``samples``
+    (``year, lat, lon, temperature``).  Distances do not depend on the year, so
+    each is computed once and its weight serves all years.  Locations beyond
     ``locations_per_group`` are summed in parts."""
     keep = list(keep or [])
     chunks = max(1, math.ceil(targets.count() / targets_per_group))
@@ -172,11 +111,11 @@ def idw_every_year(targets: DataFrame, samples: DataFrame, targets_per_group: in
         F.col("temperature").cast("double").alias("temperature"), F.pmod(F.xxhash64("lat", "lon"), F.lit(parts)).cast("int").alias("part"),
         F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"))
     ids = ["lat", "lon", *keep, "year"]
-    schema = "lat double, lon double, " + "".join(f"{c} int, " for c in keep) + "year int, weighted double, weight double, near_km double, near double"
+    schema = "lat double, lon double, " + "".join(f"{c} int, " for c in keep) + "year int, weighted double, weight double, near_km double, near_lat double, near_lon double, near double"
     sums = groups.groupBy("chunk", "part").cogroup(s.groupBy("chunk", "part")).applyInPandas(_partial_fn(keep), schema)
     if parts > 1:
         sums = sums.groupBy(*ids).agg(F.sum("weighted").alias("weighted"), F.sum("weight").alias("weight"),
-                                      F.min(F.struct("near_km", "near")).alias("n")).select(*ids, "weighted", "weight", "n.*")
+                                      F.min(F.struct("near_km", "near_lat", "near_lon", "near")).alias("n")).select(*ids, "weighted", "weight", "n.*")
     # A target may have no sample of a year in reach of any weight only if there is none at all.
     value = F.when(F.col("near_km") < NEAR_KM, F.col("near")).otherwise(F.try_divide("weighted", "weight"))
     return sums.select("year", "lat", "lon", *keep, value.alias("temperature"))

@@ -23,8 +23,10 @@ GRAVITY = 100.0
 
 
 def box_of(bodies: DataFrame) -> dict:
+    """Extent and side of the bounding square; without bodies, a point at the origin."""
     row = bodies.agg(F.min("x").alias("min_x"), F.max("x").alias("max_x"),
                      F.min("y").alias("min_y"), F.max("y").alias("max_y")).collect()[0].asDict()
+    row = {side: value or 0.0 for side, value in row.items()}
     row["size"] = max(row["max_x"] - row["min_x"], row["max_y"] - row["min_y"])
     return row
 
@@ -140,14 +142,15 @@ def escape_flags(bodies: DataFrame, cells: int = SECTORS, gravity: float = GRAVI
     box = box_of(bodies)
     tot = bodies.agg(F.sum("mass").alias("m"), F.sum(F.col("mass") * F.col("x")).alias("mx"),
                      F.sum(F.col("mass") * F.col("y")).alias("my")).collect()[0]
-    cx, cy = tot.mx / tot.m, tot.my / tot.m
+    mass = tot.m or 0.0
+    cx, cy = (tot.mx / mass, tot.my / mass) if mass else (0.0, 0.0)
     c = with_cells(bodies, box, cells)
     dx, dy = F.col("x") - F.lit(cx), F.col("y") - F.lit(cy)
     d = F.sqrt(dx * dx + dy * dy)
     c = c.withColumn("d", d).withColumn(
         "outward", F.when(F.col("d") > 0, (F.col("vx") * dx + F.col("vy") * dy) / F.col("d")).otherwise(F.lit(0.0)))
     border = F.col("cell_x").isin(0, cells - 1) | F.col("cell_y").isin(0, cells - 1)
-    fast = F.col("outward") > 2 * F.sqrt(F.lit(2 * gravity * tot.m) / F.col("d"))
+    fast = F.col("outward") > 2 * F.sqrt(F.lit(2 * gravity * mass) / F.col("d"))
     return c.withColumn("escaping", F.coalesce(border & (F.col("d") > box["size"] / 2) & fast, F.lit(False)))
 
 

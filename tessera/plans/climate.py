@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import colour_ramp, to_celsius
-from ..operators.interpolate import idw, idw_every_year
+from ..operators.interpolate import idw_every_year
 from ..operators.joins import join_small
 from ..operators.png import write_png_per_group
 from ..operators.positions import with_positions
@@ -192,23 +192,16 @@ def yearly_samples(spark, tables_dir, years: tuple[int, int] | None = None) -> D
     return samples.checkpoint()  # read for the years, their number and the interpolation itself
 
 
-def _years_of(samples: DataFrame) -> list[int]:
-    return sorted(int(r[0]) for r in samples.select("year").distinct().collect())
-
-
 def fill_silent_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """IDW estimates at station sites without a sample in a year that has samples."""
     samples = yearly_samples(spark, tables_dir)
-    years = _years_of(samples)
-    if not years:
-        return spark.createDataFrame([], "year int, latitude double, longitude double, temperature double")
-    sites = R.located_stations(_stations(spark, tables_dir)).select(
-        F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).distinct()
-    targets = sites.withColumn("year", F.explode(F.array(*[F.lit(y) for y in years])))
-    silent = targets.join(samples.select("year", "lat", "lon"), ["year", "lat", "lon"], "left_anti")
-    return idw(silent, samples).select(
-        "year", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), "temperature"
-    )
+    reported = samples.groupBy("lat", "lon").count()
+    sites = R.located_stations(_stations(spark, tables_dir)).select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).distinct()
+    years = samples.select("year").distinct().count()
+    # A site that is silent in some year is estimated for all: its distances are the costly part, and serve every year.
+    silent = sites.join(reported, ["lat", "lon"], "left").filter(F.coalesce("count", F.lit(0)) < years).select("lat", "lon")
+    estimates = idw_every_year(silent, samples).join(samples.select("year", "lat", "lon"), ["year", "lat", "lon"], "left_anti")
+    return estimates.select("year", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), "temperature")
 
 
 def grid_cells(spark: SparkSession) -> DataFrame:

@@ -1,3 +1,4 @@
+import glob
 import math
 
 import numpy as np
@@ -5,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.geo import colour_ramp, is_calendar_date, tile_corner
-from tessera.operators.interpolate import idw
+from tessera.operators.interpolate import idw_every_year
 from tessera.plans import climate
+from tessera.sources.pictures import read_png
 
 from .oracle import assert_same_rows, duck_rows
 
@@ -61,11 +63,41 @@ def test_null_safe_station_join(spark):
 def test_idw_hand_case(spark):
     samples = spark.createDataFrame([(2000, 0.0, -1.0, 10.0), (2000, 0.0, 2.0, 20.0)],
                                     "year int, lat double, lon double, temperature double")
-    targets = spark.createDataFrame([(2000, 0.0, 0.0), (2000, 0.0, 2.0), (2001, 5.0, 5.0)],
-                                    "year int, lat double, lon double")
-    got = {(r.lat, r.lon): r.temperature for r in idw(targets, samples, targets_per_group=1).collect()}
-    assert set(got) == {(0.0, 0.0), (0.0, 2.0)}
-    assert abs(got[(0.0, 0.0)] - 100 / 9) < 1e-9 and got[(0.0, 2.0)] == 20.0
+    targets = spark.createDataFrame([(0.0, 0.0), (0.0, 2.0)], "lat double, lon double")
+    got = {(r.year, r.lat, r.lon): r.temperature for r in idw_every_year(targets, samples, targets_per_group=1).collect()}
+    assert set(got) == {(2000, 0.0, 0.0), (2000, 0.0, 2.0)}
+    assert abs(got[2000, 0.0, 0.0] - 100 / 9) < 1e-9 and got[2000, 0.0, 2.0] == 20.0
+
+
+@pytest.mark.parametrize("per_group", [50_000, 1])
+def test_equally_near_samples(spark, per_group):
+    # Of equally near ones the first by latitude, then longitude counts, whatever part of the samples it is in.
+    samples = [(2000, -0.004, 0.0, 30.0), (2000, 0.004, 0.0, 10.0), (2000, 50.0, 0.004, 1.0), (2000, 50.0, -0.004, 2.0), (2000, 70.0, 9.0, 5.0)]
+    targets = spark.createDataFrame([(0.0, 0.0), (50.0, 0.0)], "lat double, lon double")
+    got = idw_every_year(targets, spark.createDataFrame(samples, "year int, lat double, lon double, temperature double"), locations_per_group=per_group)
+    assert {(r.lat, r.temperature) for r in got.collect()} == {(0.0, 30.0), (50.0, 2.0)}
+
+
+def test_silent_years_only(spark, scratch):
+    # Made-up readings: one station reports in both years, the other in the first only.
+    folder = f"{scratch}/two-stations"
+    spark.createDataFrame([("1", "a", 10.0, 10.0), ("2", "a", 20.0, 10.0)], "stn string, wban string, latitude double, longitude double").write.parquet(
+        f"{folder}/stations.parquet")
+    spark.createDataFrame([("1", "a", 2000, 1, 1, 50.0), ("2", "a", 2000, 1, 1, 32.0), ("1", "a", 2001, 1, 1, 68.0)],
+                          "stn string, wban string, year int, month int, day int, temperature double").write.parquet(f"{folder}/readings.parquet")
+    assert [tuple(r) for r in climate.fill_silent_stations(spark, folder).collect()] == [(2001, 20.0, 10.0, pytest.approx(20.0))]
+    pixels = {(r.year, r.x, r.y): (r.r, r.g, r.b, r.a) for r in climate.world_temperature_image(spark, folder, f"{folder}/out").collect()}
+    assert len(pixels) == 2 * 360 * 180 and pixels[2001, 190, 80] == colour_at(20.0) and pixels[2000, 190, 70] == colour_at(0.0)
+    for year in (2000, 2001):
+        (path,) = glob.glob(f"{folder}/out/*/images/year={year}/image.png")
+        with open(path, "rb") as file:
+            image = read_png(file.read())
+        assert all((*image[y, x, 1:].tolist(), int(image[y, x, 0])) == c for (when, x, y), c in pixels.items() if when == year)
+
+
+def colour_at(celsius):
+    """The world image's colour between 12 and 32 degrees, and at 0."""
+    return (0, 255, 255, 255) if celsius == 0 else (255, round(255 * (32 - celsius) / 20), 0, 255)
 
 
 def _brute(tlat, tlon, samples):
