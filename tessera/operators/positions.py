@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
@@ -63,7 +63,34 @@ def with_positions(df: DataFrame, order_by: list, group_by: list[str] | None = N
     return joined.withColumn(name, F.col(name) - F.col("__first")).drop("__first")
 
 
-def rows_at(df: DataFrame, order_by: list, positions: list[int], name: str = "pos") -> DataFrame:
-    """The rows at the given 0-based positions of ``order_by`` order."""
+def with_running_totals(df: DataFrame, order_by: list, value: str, name: str) -> DataFrame:
+    """Add column ``name``: the sum of ``value`` over all rows before each one
+    in ``order_by`` order.  As above, rows are summed within range partitions,
+    and only one total per partition reaches the driver."""
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    keys = _as_cols(order_by)
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    parts = df.repartitionByRange(n, *keys).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
+    totals = dict(parts.groupBy(_PID).agg(F.sum(value)).collect())
+    starts = [0] + list(accumulate(totals.get(i, 0) for i in range(max(totals, default=-1) + 1)))
+    before = Window.partitionBy(_PID).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    start = F.element_at(F.array(*[F.lit(s).cast("long") for s in starts]), F.col(_PID) + 1)
+    return parts.withColumn(name, start + F.coalesce(F.sum(value).over(before), F.lit(0))).drop(_PID)
+
+
+def rows_at(df: DataFrame, order_by: list[str], positions: list[int], name: str = "pos", block: int = 1) -> DataFrame:
+    """The rows at the given 0-based positions of ``order_by`` order.
+
+    The first ``block`` columns, never null, name blocks of rows (an image, say).
+    Blocks are counted first, and only those that hold a wanted position are
+    sorted, so at most as many blocks as positions."""
+    keys = list(order_by[:block])
     wanted = sorted(set(int(p) for p in positions))
-    return with_positions(df, order_by, name=name).filter(F.col(name).isin(wanted))
+    if not wanted:
+        return df.limit(0).withColumn(name, F.lit(0).cast("long"))
+    blocks = with_running_totals(df.groupBy(*keys).agg(F.count("*").alias("__rows")), keys, "__rows", "__start")
+    holds = F.exists(F.array(*[F.lit(p).cast("long") for p in wanted]), lambda p: (p >= F.col("__start")) & (p < F.col("__start") + F.col("__rows")))
+    some = df.join(F.broadcast(blocks.filter(holds).select(*keys, "__start")), keys)
+    placed = with_positions(some, order_by[block:], group_by=keys, name=name)
+    return placed.withColumn(name, F.col(name) + F.col("__start")).filter(F.col(name).isin(wanted)).drop("__start")

@@ -5,7 +5,8 @@ Scale notes:
 * The blur is separable: a window along x within each (image, row), then
   one along y within each (image, column).  Window partitions hold one row
   or column of one image, never a whole image or table.
-* Seeds come from exact range-partitioned positions (no global window).
+* Seeds are found by counting pixels per image; only images that hold a seed
+  are sorted.
 * k-means works on distinct colours with pixel counts as weights, built by
   a partial aggregation, so a round scans at most 2^24 colours per image
   group or for the whole table, however many pixels there are.
@@ -13,8 +14,8 @@ Scale notes:
 
 from __future__ import annotations
 
-import math
 import os
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.pixels import alpha, blue, green, pack, red, to_byte
 from ..operators import kmeans as K
-from ..operators.positions import rows_at, with_positions
+from ..operators.positions import rows_at
 from ..session import run_folder
 from ..sources.tables import read_table, write_parquet
 
@@ -117,12 +118,13 @@ def sample_colours_by_density(spark: SparkSession, tables_dir: str, k: int = SEE
     counts = {(int(r.cr), int(r.cg), int(r.cb)): int(r.n)
               for r in ch.groupBy("cr", "cg", "cb").agg(F.count("*").alias("n")).collect()}
     plan = density_plan(counts, sum(counts.values()), k)
-    schema = "i int, cr int, cg int, cb int, pos long"
-    wanted = spark.createDataFrame([(i, c[0], c[1], c[2], p) for i, c, p in plan], schema)
-    placed = with_positions(ch, PIXEL_ORDER, group_by=["cr", "cg", "cb"])
+    # In the order of cells, then pixels, each cell starts where the ones before it end.
+    starts = dict(zip(sorted(counts), accumulate((counts[c] for c in sorted(counts)), initial=0)))
+    schema = "i int, pos long"
+    wanted = spark.createDataFrame([(i, starts[c] + p) for i, c, p in plan], schema)
+    placed = rows_at(ch, ["cr", "cg", "cb", *PIXEL_ORDER], [starts[c] + p for _, c, p in plan], block=4)
     # At most k wanted rows: a fixed bound.
-    return placed.join(F.broadcast(wanted), ["cr", "cg", "cb", "pos"]).select(
-        "i", "image_id", "x", "y", "r", "g", "b")
+    return placed.join(F.broadcast(wanted), "pos").select("i", "image_id", "x", "y", "r", "g", "b")
 
 
 def colour_points(pixels: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.pixels import pack
 from tessera.operators import kmeans as K
+from tessera.operators.positions import rows_at
 from tessera.plans import images
 
 from .oracle import assert_same_rows, duck_rows
@@ -149,3 +150,14 @@ def test_draws_with_replacement(spark, scratch):
     assert all(60 <= sum(r[2] == x for r in got) <= 140 for x in range(4))
     spark.createDataFrame([], "image_id long, x int, y int, argb int").write.parquet(f"{folder}/none/pixels.parquet")
     assert images.sample_with_replacement(spark, f"{folder}/none").count() == 0
+
+
+def test_rows_at_positions(spark):
+    # Groups of very different sizes, some between two wanted positions.
+    rows = [(g, h, i) for g, h, n in [(0, 0, 3), (0, 1, 1), (1, 0, 500), (2, 0, 2), (2, 5, 40), (9, 9, 1)] for i in range(n)]
+    df = spark.createDataFrame(rows[::-1], "g int, h int, i int")
+    wanted = [0, 3, 4, 300, 505, 506, 546, 547, 2000]
+    for block in (1, 2):
+        got = rows_at(df, ["g", "h", "i"], wanted, block=block).collect()
+        assert {r.pos: (r.g, r.h, r.i) for r in got} == {p: rows[p] for p in wanted if p < len(rows)}
+    assert rows_at(df, ["g", "h", "i"], []).count() == 0 and rows_at(df.limit(0), ["g", "h", "i"], [0, 1]).count() == 0
