@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.graph import reachable_pairs
+from ..operators.graph import bfs_distances, reachable_pairs
 from ..session import checkpoint_dir
 from ..sources.tables import read_table
-from .sheets import evaluate
+from .sheets import evaluate, with_inputs
 
 
 def read_names(formulas: DataFrame, *keep: str) -> DataFrame:
@@ -33,6 +33,30 @@ def sheet_dependents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dependents(read_table(spark, tables_dir, "formulas"))
 
 
+def evaluate_edited(formulas: DataFrame, edited: DataFrame, inputs: DataFrame, values: DataFrame) -> DataFrame:
+    """New values of the cells that ``edited`` ones (``sheet_id, name``) reach.
+
+    ``inputs`` has the value of every cell that was ever edited and ``values``
+    that of every formula before the edit.  Cells out of reach are taken from
+    there instead of being computed."""
+    key = ["sheet_id", "name"]
+    # A cell that was edited has a value of its own and reads no other any more.
+    reads = read_names(formulas.join(inputs, key, "left_anti"), F.col("name").alias("to_name")).withColumnRenamed("read", "from_name").distinct()
+    reached = bfs_distances(reads, edited.select(*key), "sheet_id", ["name"], undirected=False).select(*key).checkpoint()
+    cells = with_inputs(formulas.join(reached, key, "left_semi"), inputs)
+    first = values.groupBy(*key).agg(F.min_by("value", "formula_id").alias("known"), F.lit(True).alias("fixed"))
+    fixed = first.join(reached, key, "left_anti")
+    for side in ("left", "right"):
+        ref, value = f"{side}_ref", f"{side}_value"
+        cells = cells.join(fixed.withColumnRenamed("name", ref), ["sheet_id", ref], "left")
+        known = F.coalesce("known", F.lit(float("nan")))
+        cells = cells.withColumn(value, F.when(F.col("fixed"), known).otherwise(F.col(value)))
+        if side == "left":
+            cells = cells.withColumn("op", F.when(F.col("fixed") & (F.col("op") == "ref"), "lit").otherwise(F.col("op")))
+        cells = cells.withColumn(ref, F.when(F.col("fixed"), None).otherwise(F.col(ref))).drop("known", "fixed")
+    return evaluate(cells)
+
+
 def error_causes(formulas: DataFrame) -> DataFrame:
     """``formula_id, sheet_id, name, cause_id, cause_name, reason`` for every
     cell without a value and every cell that it depends on, itself included,

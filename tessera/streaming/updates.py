@@ -3,8 +3,8 @@
 Every job reads the updates with the file stream source, keeps its state in
 the streaming checkpoint and writes through a sink that is exactly-once on
 restart: the Parquet file sink (its commit log decides which files belong to
-the table) or ``foreachBatch`` writing each micro-batch to a folder named
-by its batch id, skipped when that folder was already committed.  Stopping
+the table) or ``foreachBatch`` writing each micro-batch to a folder of its
+own in a ``StateTable``, which a replay replaces.  Stopping
 a job and starting it again from the same checkpoint resumes where it
 stopped; the result equals one uninterrupted run.
 
@@ -14,8 +14,9 @@ stopped; the result equals one uninterrupted run.
   a keyed streaming aggregate whose changed keys are appended per batch.
 * ``value_changes``: per cell, updates that are not stale and change the
   value, from a keyed state of (highest accepted seq, last accepted value).
-* ``sheet_values``: after each batch, re-evaluates only the sheets that
-  batch touched, with every edited cell turned into a literal.
+* ``sheet_values``: after each batch, re-evaluates only the cells that its
+  edits reach, with every edited cell turned into a literal.
+* ``compact_updates``: the update log without old updates that were replaced.
 """
 
 from __future__ import annotations
@@ -28,12 +29,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..plans.sheets import evaluate, with_inputs
-from ..session import exists, is_directory, run_folder
+from ..plans.dependents import evaluate_edited
+from ..plans.sheets import evaluate
+from ..session import is_directory, run_folder
 from ..sources.tables import read_table, table_path
+from .state import StateTable
 
 KEY = ["sheet_id", "name"]
 LATEST = ["seq", "value", "event_ts"]
+UPDATE = ["update_id", "sheet_id", "name", "seq", "value", "event_ts", "ingest_ts"]
+KEEP = "7 DAYS"
 CHANGE_SCHEMA = "sheet_id long, name string, seq long, value double, event_ts timestamp"
 STATE_SCHEMA = "max_seq long, last_value double, last_null boolean"
 
@@ -58,40 +63,39 @@ def _drain(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch to ``folder/batch_id=N``.  A replay replaces what
-    an earlier attempt left there, also when that broke off while its files
-    were moved into place."""
-    df.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
-
-
 def ingest_updates(spark: SparkSession, source: str, target: str, checkpoint: str,
                    files_per_batch: int | None = None) -> DataFrame:
     """Append every update once to the table at ``target`` and return it."""
     stream = update_stream(spark, source, files_per_batch)
     _drain(stream.dropDuplicates(["update_id"]).writeStream.format("parquet").option("path", target)
            .outputMode("append"), checkpoint)
-    return spark.read.schema(stream.schema).parquet(target).select(
-        "update_id", "sheet_id", "name", "seq", "value", "event_ts", "ingest_ts")
+    return spark.read.schema(stream.schema).parquet(target).select(*UPDATE)
 
 
 def _latest_per_key(updates: DataFrame) -> DataFrame:
     return updates.groupBy(*KEY).agg(F.max(F.struct(*LATEST)).alias("l"))
 
 
-def latest_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The current latest input per key from the per-batch change folders."""
-    log = spark.read.parquet(folder)
-    return log.groupBy(*KEY).agg(F.max(F.struct(*LATEST)).alias("l")).select(*KEY, *[f"l.{c}" for c in LATEST])
+def latest_table(spark: SparkSession, folder: str) -> StateTable:
+    """The latest input per cell, kept under ``folder``."""
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*KEY).agg(F.max(F.struct(*LATEST, "batch_id")).alias("l")).select(*KEY, *[f"l.{c}" for c in [*LATEST, "batch_id"]])
+
+    return StateTable(spark, folder, "sheet_id long, name string, seq long, value double, event_ts timestamp", newest)
 
 
 def latest_inputs(spark: SparkSession, source: str, target: str, checkpoint: str,
                   files_per_batch: int | None = None) -> DataFrame:
     """Keep the highest-seq update per (sheet, name) and return the table."""
+    table = latest_table(spark, target)
+
+    def keep(changes: DataFrame, batch_id: int) -> None:
+        table.append(changes, batch_id)
+        table.compact(batch_id)
+
     agg = _latest_per_key(update_stream(spark, source, files_per_batch)).select(*KEY, *[f"l.{c}" for c in LATEST])
-    _drain(agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: _write_batch(df, target, batch_id)), checkpoint)
-    return latest_table(spark, target)
+    _drain(agg.writeStream.outputMode("update").foreachBatch(keep), checkpoint)
+    return table.read().select(*KEY, *LATEST)
 
 
 def _accept_changes(key, frames, state: GroupState):
@@ -138,34 +142,50 @@ def value_changes(spark: SparkSession, source: str, target: str, checkpoint: str
 
 def sheet_values(spark: SparkSession, formulas: DataFrame, source: str, target: str, checkpoint: str,
                  files_per_batch: int | None = None) -> DataFrame:
-    """Keep the sheet value table at ``target`` current and return it."""
-    latest_dir, values_dir = os.path.join(target, "latest"), os.path.join(target, "values")
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, latest_dir, batch_id)
-        # Read back what was written: using ``batch`` again would run the stateful aggregation again.
-        written = batch.sparkSession.read.schema(batch.schema).parquet(os.path.join(latest_dir, f"batch_id={batch_id}"))
-        touched = written.select("sheet_id").distinct()
-        inputs = latest_table(batch.sparkSession, latest_dir).join(touched, "sheet_id", "left_semi")
-        sheets = formulas.join(touched, "sheet_id", "left_semi")
-        _write_batch(evaluate(with_inputs(sheets, inputs)), values_dir, batch_id)
+    """Keep the sheet value table at ``target`` current and return it.  A batch
+    computes only the cells that its edits reach; all others keep their values."""
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("formula_id").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "formula_id"]), "batch_id").alias("v")).select("formula_id", "v.*")
+
+    inputs = latest_table(spark, os.path.join(target, "latest"))
+    values = StateTable(spark, os.path.join(target, "values"), "formula_id long, sheet_id long, name string, value double, status string", newest)
+    values.start(lambda: evaluate(formulas))
+
+    def refresh(changes: DataFrame, batch_id: int) -> None:
+        # Used as stored: reading ``changes`` again would run the stateful aggregation again.
+        edited = inputs.append(changes, batch_id)
+        values.append(evaluate_edited(formulas, edited, inputs.read(), values.read(before=batch_id)), batch_id)
+        for table in (inputs, values):
+            table.compact(batch_id)
 
     agg = _latest_per_key(update_stream(spark, source, files_per_batch)).select(*KEY, *[f"l.{c}" for c in LATEST])
     _drain(agg.writeStream.outputMode("update").foreachBatch(refresh), checkpoint)
-    return current_values(spark, formulas, values_dir)
+    return values.read().drop("batch_id")
+
 
+def compact_updates(spark: SparkSession, source: str, target: str, checkpoint: str, keep: str = KEEP,
+                    files_per_batch: int | None = None) -> DataFrame:
+    """Keep a compacted copy of the update log at ``target`` and return it.
 
-def current_values(spark: SparkSession, formulas: DataFrame, values_dir: str) -> DataFrame:
-    """Per sheet, the values written by the last batch that touched it;
-    sheets never touched are evaluated from their formulas."""
-    cols = ["formula_id", "sheet_id", "name", "value", "status"]
-    if not exists(spark, values_dir):  # no batch has written yet
-        return evaluate(formulas).select(*cols)
-    log = spark.read.parquet(values_dir)
-    last = log.groupBy("sheet_id").agg(F.max("batch_id").alias("batch_id"))
-    updated = log.join(last, ["sheet_id", "batch_id"], "left_semi").select(*cols)
-    untouched = formulas.join(last.select("sheet_id"), "sheet_id", "left_anti")
-    return updated.unionByName(evaluate(untouched).select(*cols))
+    Updates received more than ``keep`` before the last one only serve to know
+    the latest inputs of that time, so just the newest of each cell stays
+    (``snapshot``).  All later ones stay."""
+    def needed(rows: DataFrame) -> DataFrame:
+        cut = F.expr(f"max(ingest_ts) - INTERVAL {keep}")
+        rows = rows.withColumn("snapshot", F.col("ingest_ts") <= F.lit(rows.agg(cut).first()[0]))
+        old = rows.filter("snapshot").groupBy(*KEY).agg(F.max(F.struct("seq", "update_id", *[c for c in rows.columns if c not in (*KEY, "seq", "update_id")])).alias("u"))
+        return old.select(*KEY, "u.*").select(*rows.columns).unionByName(rows.filter("NOT snapshot"))
+
+    stream = update_stream(spark, source, files_per_batch).select(*UPDATE)
+    table = StateTable(spark, target, "update_id long, sheet_id long, name string, seq long, value double, event_ts timestamp, ingest_ts timestamp, snapshot boolean", needed)
+
+    def store(changes: DataFrame, batch_id: int) -> None:
+        table.append(changes.withColumn("snapshot", F.lit(False)), batch_id)
+        table.compact(batch_id)
+
+    _drain(stream.dropDuplicates(["update_id"]).writeStream.foreachBatch(store), checkpoint)
+    table.compact(table.next_batch(), every=1)
+    return table.read().select(*UPDATE, "snapshot")
 
 
 # Registered jobs: each run replays the whole update table into fresh folders.
@@ -190,3 +210,7 @@ def stream_value_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_sheet_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sheet_values(spark, read_table(spark, tables_dir, "formulas"), table_path(tables_dir, "cell_updates"),
                         *_run(spark, "stream_sheet_values"))
+
+
+def compact_cell_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compact_updates(spark, table_path(tables_dir, "cell_updates"), *_run(spark, "compact_cell_updates"))

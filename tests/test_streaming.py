@@ -6,9 +6,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from tessera.streaming import updates as U
+from tessera.streaming.state import StateTable
 
-from .test_sheets import _check, _python_eval
+from .test_sheets import SCHEMA, _check, _python_eval
 
 
 def _arrivals(odd_dir, parts=3):
@@ -93,13 +96,59 @@ def test_sheet_values(spark, odd_dir):
     _check(got.collect(), _python_eval(rows))
 
 
-def test_a_replayed_batch_replaces_a_broken_one(spark):
-    # Made-up remains of an attempt that broke off: a data file without _SUCCESS.
-    folder = tempfile.mkdtemp(prefix="replay-")
-    rows = spark.createDataFrame([(1, "a"), (2, "b")], "formula_id long, name string")
-    stray = os.path.join(folder, "batch_id=4")
-    os.makedirs(stray)
-    pq.write_table(pa.table({"formula_id": [1], "name": ["a"]}), os.path.join(stray, "part-00000.parquet"))
+def test_only_cells_behind_an_edit_are_computed(spark):
+    rows = [(1, 1, "a", "lit", None, 2.0, None, None), (2, 1, "b", "*", "a", None, None, 3.0), (3, 1, "c", "+", "b", None, "d", None),
+            (4, 1, "d", "ref", "e", None, None, None), (5, 1, "e", "lit", None, 5.0, None, None), (6, 1, "x", "+", "c", None, "x", None),
+            (7, 2, "a", "lit", None, 7.0, None, None), (8, 2, "b", "ref", "a", None, None, None), (9, 1, "f", "ref", "d", None, None, None)]
+    formulas = spark.createDataFrame(rows, SCHEMA)
+    root = tempfile.mkdtemp(prefix="edits-")
+    src = os.path.join(root, "in")
+    os.makedirs(src)
+    at = pd.Timestamp("2026-01-01", tz="UTC")
+    # Made-up edits, one file each: "b" becomes a number, so that the later edit of "a" no longer reaches "c".
+    for i, (name, value) in enumerate([("a", 10.0), ("b", 1.0), ("a", 4.0), ("x", 0.5), ("d", None)]):
+        _drop(src, pd.DataFrame([(i, 1, name, i, value, at, at)], columns=U.UPDATE).astype({"value": float}), i)
+    got = U.sheet_values(spark, formulas, src, os.path.join(root, "t"), os.path.join(root, "c"), files_per_batch=1)
+    assert {(r.sheet_id, r.name): r.value for r in got.collect()} == {
+        (1, "a"): 4.0, (1, "b"): 1.0, (1, "c"): None, (1, "d"): None, (1, "e"): 5.0, (1, "x"): 0.5, (2, "a"): 7.0, (2, "b"): 7.0, (1, "f"): None}
+    computed = [{r.name for r in spark.read.parquet(f"{root}/t/values/changes={i}").collect()} for i in range(5)]
+    assert computed == [{"a", "b", "c", "x"}, {"b", "c", "x"}, {"a"}, {"x"}, {"d", "c", "f"}]
+
+
+def _compacted(df, keep="7D"):
+    rows = df.drop_duplicates("update_id")
+    old = rows["ingest_ts"] <= rows["ingest_ts"].max() - pd.Timedelta(keep)
+    kept = rows[old].sort_values(["seq", "update_id"]).groupby(["sheet_id", "name"]).tail(1)
+    return {(i, True) for i in kept["update_id"]} | {(i, False) for i in rows[~old]["update_id"]}
+
+
+def test_compacted_updates(spark, odd_dir):
+    df, got = _run_in_two_steps(spark, odd_dir, U.compact_updates)
+    rows = got.collect()
+    assert len(rows) == len({r.update_id for r in rows}) and {(r.update_id, r.snapshot) for r in rows} == _compacted(df)
+    by_id = {r.update_id: r for r in df.itertuples()}
+    assert all((r.sheet_id, r.name, r.seq) == (by_id[r.update_id].sheet_id, by_id[r.update_id].name, by_id[r.update_id].seq) for r in rows)
+
+
+def test_broken_snapshots_and_replays(spark):
+    folder = tempfile.mkdtemp(prefix="state-")
+    newest = lambda rows: rows.groupBy("k").agg(F.max_by(F.struct("v", "batch_id"), "batch_id").alias("s")).select("k", "s.*")
+    table = StateTable(spark, folder, "k string, v long", newest)
+    state = lambda: {r.k: r.v for r in table.read().collect()}
+    assert state() == {}
+    for batch in range(4):
+        table.append(spark.createDataFrame([("a", batch), (f"b{batch}", 1)], "k string, v long"), batch)
+        table.compact(batch, every=2)
+    expect = {"a": 3, "b0": 1, "b1": 1, "b2": 1, "b3": 1}
+    assert state() == expect and {n for n in os.listdir(folder) if n.startswith("through")} == {"through=1"}
+    # Only the snapshot and newer changes are read.
+    assert {os.path.basename(os.path.dirname(f)) for f in table.read().inputFiles()} == {"through=1", "changes=2", "changes=3"}
+    # Made-up remains of attempts that broke off: data files without _SUCCESS.
+    for name in ("through=3", "changes=4"):
+        os.makedirs(os.path.join(folder, name))
+        pq.write_table(pa.table({"k": ["a"], "v": [99], "batch_id": [4]}), os.path.join(folder, name, "part-00000.parquet"))
+    assert state() == expect
     for _ in range(2):
-        U._write_batch(rows, folder, 4)
-        assert sorted(r.formula_id for r in spark.read.parquet(folder).collect()) == [1, 2]
+        table.append(spark.createDataFrame([("a", 7)], "k string, v long"), 4)
+        table.compact(5, every=1)
+        assert state() == expect | {"a": 7}
