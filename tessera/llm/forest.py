@@ -92,7 +92,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = TR
     first = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     rows = stored(rows.withColumn("copy", first).filter(F.col("copy") <= k + 1).drop("copy"), "vectors")
     longest, count = rows.agg(F.max(F.sqrt(F.aggregate(v, F.lit(0.0), lambda a, x: a + x * x))), F.count("*")).first()
-    fitted = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toArrow()
+    # Every task sends its first ``sample`` rows to be compared, so identifiers are chosen first and only then are vectors fetched.
+    chosen = rows.select("vec_id").distinct().orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample)
+    fitted = rows.join(F.broadcast(chosen), "vec_id").groupBy("vec_id").agg(F.min("embedding").alias("embedding")).toArrow()
     forest = Forest(_vectors(fitted["embedding"]), longest, trees, reach)
     blocks = math.ceil(count / (block << max(0, forest.depth - 1)))
 

@@ -175,9 +175,11 @@ def train(docs: DataFrame, most: int = BACKGROUND) -> Classifier:
     Paragraphs that hold a notice's words are not used as background."""
     lines = F.filter(F.split("text", "\n"), lambda x: F.length(x) > 0)
     one = F.pmod(F.xxhash64("doc_id"), F.greatest(F.size(lines), F.lit(1))).cast("int")
-    picked = docs.select("doc_id", F.get(lines, one).alias("line"))
-    rows = picked.select("doc_id", F.substring("line", 1, 1000).alias("line")).filter(
-        F.col("line").isNotNull() & ~F.col("line").rlike("(?i)licen[cs]e|rights reserved|copyright")).orderBy(F.xxhash64("doc_id", F.lit(1)), "line").limit(most)
+    fit = docs.filter("doc_id IS NOT NULL").select("doc_id", F.substring(F.get(lines, one), 1, 1000).alias("line")).filter(
+        F.col("line").isNotNull() & ~F.col("line").rlike("(?i)licen[cs]e|rights reserved|copyright"))
+    # Every task sends its first ``most`` rows to be compared, so identifiers are chosen first and only then are lines fetched.
+    chosen = fit.select("doc_id").distinct().orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(most)
+    rows = fit.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("line").alias("line"))
     return Classifier(sorted(r.line for r in rows.collect()))
 
 

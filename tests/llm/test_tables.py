@@ -49,6 +49,9 @@ def test_mixing(spark):
     docs, _ = documents(spark, 900)
     found = mixing.mix(docs).collect()
     assert len(found) == docs.count()
+    again = mixing.mix(docs.repartition(7)).collect()
+    assert Counter((r.doc_id, r.size, r.taken) for r in found) == Counter((r.doc_id, r.size, r.taken) for r in again)
+    # Other slices send the documents in another order.
     again = mixing.mix(docs.repartition(7), slices=3).collect()
     assert Counter((r.doc_id, r.size) for r in found) == Counter((r.doc_id, r.size) for r in again)
     assert all(r.taken in (0, r.size, 2 * r.size) for r in found)
