@@ -121,3 +121,12 @@ def test_spread(spark, sf_small):
 def test_stratified_sample_has_three_per_language(spark, data_root):
     got = threads.sample_vectors_stratified(spark, f"{data_root}/sf0.1").groupBy("lang_index").count().collect()
     assert len(got) == 15 and all(r["count"] == 3 for r in got)
+
+
+def test_stratified_sample_fails_when_a_group_is_too_small(spark):
+    rows = spark.createDataFrame([(i, i % 3) for i in range(8)], "question_id long, lang_index int")
+    assert threads.sample_stratified(rows, 2, "lang_index", 1, "question_id").count() == 6
+    with pytest.raises(ValueError):
+        threads.sample_stratified(rows, 3, "lang_index", 1, "question_id")
+    with pytest.raises(ValueError):  # a group without any row
+        threads.sample_stratified(rows, 2, "lang_index", 1, "question_id", groups=[0, 1, 2, 3])
