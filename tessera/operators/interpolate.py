@@ -43,11 +43,12 @@ class WeightedSums:
         # (target, year) -> distance, latitude, longitude and value of the nearest sample under NEAR_KM.
         self.near: dict[tuple[int, int], tuple[float, float, float, float]] = {}
 
-    def add(self, lat: np.ndarray, lon: np.ndarray, values: np.ndarray) -> None:
+    def add(self, lat: np.ndarray, lon: np.ndarray, values: np.ndarray, counts: np.ndarray | None = None) -> None:
         """``values`` has a row per location and a column per year, NaN where
-        there is no sample."""
+        there is no sample.  With ``counts``, it holds sums of that many samples."""
         units, years = _unit(lat, lon), values.shape[1]
-        both = np.hstack([np.nan_to_num(values), ~np.isnan(values)])
+        counts = ~np.isnan(values) if counts is None else counts
+        both = np.hstack([np.nan_to_num(values), counts])
         for i in range(0, len(self.units), _BLOCK // 2):
             for j in range(0, len(units), _BLOCK):
                 d = self.units[i:i + _BLOCK // 2] @ units[j:j + _BLOCK].T
@@ -55,7 +56,7 @@ class WeightedSums:
                 d *= EARTH_RADIUS_KM
                 if d.min() < NEAR_KM:
                     for t, k in zip(*np.nonzero(d < NEAR_KM)):
-                        for y in np.flatnonzero(~np.isnan(values[j + k])):
+                        for y in np.flatnonzero(counts[j + k]):
                             found = (d[t, k], lat[j + k], lon[j + k], values[j + k, y])
                             self.near[i + t, y] = min(found, self.near.get((i + t, y), found))
                         d[t, k] = np.inf
@@ -71,24 +72,45 @@ class WeightedSums:
         return out
 
 
+def partial_rows(targets: pd.DataFrame, keep: list[str], years: np.ndarray, sums: WeightedSums | None) -> pd.DataFrame:
+    """Sums of a group of targets as rows, to be merged by ``merged``; none without ``sums``."""
+    columns = ["lat", "lon", *keep, "year", "weighted", "weight", "near_km", "near_lat", "near_lon", "near"]
+    if sums is None:
+        return pd.DataFrame({c: [] for c in columns})
+    near, n = np.zeros((4, *sums.weight.shape)), len(years)
+    near[0] = np.inf
+    for at, found in sums.near.items():
+        near[(slice(None), *at)] = found
+    out = {c: np.repeat(targets[c].to_numpy(), n) for c in ["lat", "lon", *keep]}
+    out |= {"year": np.tile(years, len(targets)), "weighted": sums.weighted.ravel(), "weight": sums.weight.ravel(),
+            **dict(zip(columns[-4:], near.reshape(4, -1)))}
+    return pd.DataFrame(out)[columns]
+
+
+def partial_schema(keep: list[str]) -> str:
+    return "lat double, lon double, " + "".join(f"{c} int, " for c in keep) + "year int, weighted double, weight double, near_km double, near_lat double, near_lon double, near double"
+
+
+def merged(sums: DataFrame, keep: list[str], parts: int) -> DataFrame:
+    """``year, lat, lon, *keep, temperature`` from partial sums over ``parts`` groups of samples."""
+    ids = ["lat", "lon", *keep, "year"]
+    if parts > 1:
+        sums = sums.groupBy(*ids).agg(F.sum("weighted").alias("weighted"), F.sum("weight").alias("weight"),
+                                      F.min(F.struct("near_km", "near_lat", "near_lon", "near")).alias("n")).select(*ids, "weighted", "weight", "n.*")
+    # A target may have no sample of a year in reach of any weight only if there is none at all.
+    value = F.when(F.col("near_km") < NEAR_KM, F.col("near")).otherwise(F.try_divide("weighted", "weight"))
+    return sums.select("year", "lat", "lon", *keep, value.alias("temperature"))
+
+
 def _partial_fn(keep: list[str]):
     """Weighted sums of one group of targets over one group of locations."""
     def fit(key, targets: pd.DataFrame, samples: pd.DataFrame) -> pd.DataFrame:
-        columns = ["lat", "lon", *keep, "year", "weighted", "weight", "near_km", "near_lat", "near_lon", "near"]
         if targets.empty or samples.empty:
-            return pd.DataFrame({c: [] for c in columns})
+            return partial_rows(targets, keep, np.zeros(0), None)
         places = samples.pivot(index=["lat", "lon"], columns="year", values="temperature").sort_index()
         sums = WeightedSums(targets["lat"].to_numpy(float), targets["lon"].to_numpy(float), places.shape[1])
         sums.add(*(places.index.get_level_values(c).to_numpy(float) for c in ("lat", "lon")), places.to_numpy(float))
-        near = np.zeros((4, *sums.weight.shape))
-        near[0] = np.inf
-        for at, found in sums.near.items():
-            near[(slice(None), *at)] = found
-        n = places.shape[1]
-        out = {c: np.repeat(targets[c].to_numpy(), n) for c in ["lat", "lon", *keep]}
-        out |= {"year": np.tile(places.columns.to_numpy(), len(targets)), "weighted": sums.weighted.ravel(), "weight": sums.weight.ravel(),
-                **dict(zip(columns[-4:], near.reshape(4, -1)))}
-        return pd.DataFrame(out)[columns]
+        return partial_rows(targets, keep, places.columns.to_numpy(), sums)
 
     return fit
 
@@ -110,12 +132,5 @@ def idw_every_year(targets: DataFrame, samples: DataFrame, targets_per_group: in
         F.col("year").cast("int").alias("year"), F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon"),
         F.col("temperature").cast("double").alias("temperature"), F.pmod(F.xxhash64("lat", "lon"), F.lit(parts)).cast("int").alias("part"),
         F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"))
-    ids = ["lat", "lon", *keep, "year"]
-    schema = "lat double, lon double, " + "".join(f"{c} int, " for c in keep) + "year int, weighted double, weight double, near_km double, near_lat double, near_lon double, near double"
-    sums = groups.groupBy("chunk", "part").cogroup(s.groupBy("chunk", "part")).applyInPandas(_partial_fn(keep), schema)
-    if parts > 1:
-        sums = sums.groupBy(*ids).agg(F.sum("weighted").alias("weighted"), F.sum("weight").alias("weight"),
-                                      F.min(F.struct("near_km", "near_lat", "near_lon", "near")).alias("n")).select(*ids, "weighted", "weight", "n.*")
-    # A target may have no sample of a year in reach of any weight only if there is none at all.
-    value = F.when(F.col("near_km") < NEAR_KM, F.col("near")).otherwise(F.try_divide("weighted", "weight"))
-    return sums.select("year", "lat", "lon", *keep, value.alias("temperature"))
+    sums = groups.groupBy("chunk", "part").cogroup(s.groupBy("chunk", "part")).applyInPandas(_partial_fn(keep), partial_schema(keep))
+    return merged(sums, keep, parts)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import colour_ramp, to_celsius
+from ..operators.distant import approximate_every_year
 from ..operators.interpolate import idw_every_year
 from ..operators.joins import join_small
 from ..operators.png import write_png_per_group
@@ -229,6 +230,14 @@ def temperature_grid(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return _stored_grid(spark, tables_dir, run_folder(spark, "temperature_grid", out_dir))
 
 
+def temperature_grid_approx(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The grid of ``temperature_grid`` within 0.1 degrees, with distant samples
+    summed in blocks, stored by year."""
+    est = approximate_every_year(grid_cells(spark), yearly_samples(spark, tables_dir))
+    grid = est.select("year", F.col("lat").cast("int"), F.col("lon").cast("int"), "temperature").hint("rebalance", "year")
+    return write_parquet(grid, os.path.join(run_folder(spark, "temperature_grid_approx", out_dir), "grid"), partition_by=["year"])
+
+
 def normals(grid: DataFrame, first: int, last: int) -> DataFrame:
     return grid.filter(F.col("year").between(first, last)).groupBy("lat", "lon").agg(
         F.avg("temperature").alias("temperature")

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+from tessera.operators import distant
 from tessera.operators.interpolate import idw_every_year
 from tessera.operators.png import write_png_per_group
 from tessera.plans import climate as C
@@ -40,6 +41,29 @@ def test_every_year_matches_plain_sums(spark, per_group):
         assert r.temperature == pytest.approx(plain((r.lat, r.lon), [s[1:] for s in samples if s[0] == r.year]), abs=1e-6)
 
 
+@pytest.mark.parametrize("per_group", [50_000, 900])
+def test_distant_samples_summed_in_blocks_keep_the_bound(spark, per_group):
+    rng = np.random.default_rng(4)
+    crowds = [(50, 8), (-88, 0), (2, 179), (-40, -100)]  # over a pole and the date line too
+    places = {(round(min(90.0, max(-90.0, a + rng.normal() * 6)), 3), round(float(b + rng.normal() * 6 + 180) % 360 - 180, 3)) for a, b in crowds for _ in range(500)}
+    places |= {(90.0, 180.0), (0.0, 0.0), (-90.0, -180.0)}
+    samples = [(y, *p, float(rng.uniform(-50, 50))) for y in (2001, 2002) for p in sorted(places) if y == 2001 or rng.random() < 0.3 or p == (0.0, 0.0)]
+    samples = spark.createDataFrame(samples, "year int, lat double, lon double, temperature double")
+    targets = spark.createDataFrame([(float(a), float(b)) for a in range(-90, 91, 6) for b in range(-180, 180, 9)], "lat double, lon double")
+    exact = {(r.year, r.lat, r.lon): r.temperature for r in idw_every_year(targets, samples).collect()}
+    found = {(r.year, r.lat, r.lon): r.temperature for r in distant.approximate_every_year(targets, samples, per_group).collect()}
+    assert found.keys() == exact.keys() and found[2002, 0.0, 0.0] == exact[2002, 0.0, 0.0]
+    assert 0 < max(abs(found[k] - exact[k]) for k in exact) < 0.04
+    assert distant.approximate_every_year(targets, samples.limit(0)).count() == 0
+
+
+def test_blocks_cover_the_globe_once_for_every_tile():
+    taken = distant.visited()
+    sizes = np.array([*distant.LEVELS, distant.LEVELS[-1]])
+    assert ((sizes[taken["level"]] ** 2).astype(int)).sum() == 72 * 180 * 360
+    assert not taken.duplicated().any()
+
+
 def test_grid_normals_and_deviations_agree(spark, sf_small):
     grid = {(r.year, r.lat, r.lon): r.temperature for r in C.temperature_grid(spark, sf_small).collect()}
     years = sorted({k[0] for k in grid})
