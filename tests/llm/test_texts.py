@@ -77,6 +77,23 @@ def test_wrapped_licence_notices(spark):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(1, 2, "bsd"), (2, 0, "gpl"), (3, 0, "mit"), (6, 0, "mit"), (6, 1, "mit")]
 
 
+def test_families_of_short_notices(spark):
+    notices = {
+        "Code released under Apache 2.0 license.": "apache", "Licensed under the Apache 2.0 license": "apache", "SPDX-License-Identifier: MIT": "mit",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by": "lgpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by": "agpl",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "All of this is made available under the terms of the Eclipse Public License v2.0": "epl",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Licensed under the Quite Permissive License": "unknown",  # made up for this test
+    }
+    rows = [(i, text) for i, text in enumerate(notices)]
+    rows += [(100 + i, f"plain line {i} about nothing under the sun\nand the {i} next of them in use for free") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.family for r in licences.find_licences(docs, licences.train(docs)).collect()}
+    assert found == dict(enumerate(notices.values()))
+
+
 def test_conversations(spark):
     # Made-up mail: 3 answers 2, which answers 1; 4 answers 1; 5 quotes nothing known.
     rows = [(1, 10, "Shall we meet on Monday?\nBring the maps."), (2, 20, "> Shall we meet on Monday?\n> Bring the maps.\nYes, at noon."),
