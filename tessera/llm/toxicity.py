@@ -1,11 +1,12 @@
 """Toxicity from the nearest labelled examples.
 
-Examples and documents are TF-IDF vectors over all terms that more than one
-example has; a term weighs more the more it says about the label, for or
-against.  Cosines with all examples are exact: terms that many examples share
-are multiplied as a matrix, the others come from an inverted index.  The nearest
-vote with their similarity, and votes are calibrated on the examples
-themselves, each leaving itself out.
+Examples and documents are TF-IDF vectors over all terms of the examples; a term
+weighs more the more it says about the label, for or against.  Similar examples
+share a block of an inverted index, which keeps the highest weight of each term
+in each block.  These bound the cosines in a block from above, so only blocks
+that may hold one of the nearest are read, and the nearest are exact.  They vote
+with their similarity, and votes are calibrated on the examples themselves,
+each leaving itself out.
 """
 
 from __future__ import annotations
@@ -22,12 +23,15 @@ from .storage import stored, table
 from .words import _POWERS, _VALUES, Words, mixed, words_of
 
 MAX_LABELLED = 8000
-LEAST_DOCS = 2
 LEAST_GAIN = 1e-4
 PREFIXES = (4, 5, 6, 8)
 NEIGHBOURS = 15
-COMMON = 1 / 16
-POSTINGS = 1 << 20
+COMMON = 1 / 32
+BLOCK = 16
+FIRST_BLOCKS = 4
+PIVOTS = 48
+POSTINGS = 1 << 16
+TEXT_BITS = 20
 THRESHOLD = 0.3
 
 
@@ -52,11 +56,21 @@ def terms_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counts(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (text, term) pairs in order, and how often each occurs."""
-    order = np.lexsort((hashes, owners))
-    h, o = hashes[order], owners[order]
-    new = np.flatnonzero(np.concatenate([[True], (h[1:] != h[:-1]) | (o[1:] != o[:-1])])) if len(h) else np.zeros(0, int)
-    return o[new], h[new], np.diff(np.append(new, len(h)))
+    """Distinct (text, term) pairs by text, and how often each occurs.  Terms
+    keep 44 bits of their hash, to be sorted in one number with the text; a
+    batch has far less than a million texts."""
+    low = np.uint64((1 << TEXT_BITS) - 1)
+    both = np.sort((hashes & ~low) | owners.astype(np.uint64))
+    new = np.flatnonzero(np.concatenate([[True], both[1:] != both[:-1]])) if len(both) else np.zeros(0, int)
+    count, both = np.diff(np.append(new, len(both))), both[new]
+    owner = (both & low).astype(np.int64)
+    order = np.argsort(owner.astype(np.uint16) if len(owner) and owner.max() < 1 << 16 else owner, kind="stable")
+    return owner[order], (both >> np.uint64(TEXT_BITS)).astype(np.int64)[order], count[order]
+
+
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 def _term_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +80,7 @@ def _term_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             owner, term, _ = _counts(*terms_of(words))
             distinct, at = np.unique(term, return_inverse=True)
             toxic = np.bincount(at, labels[words.first + owner], len(distinct)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(toxic), pa.array(np.bincount(at, minlength=len(distinct)))],
+            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(toxic), pa.array(np.bincount(at, minlength=len(distinct)))],
                                              ["term", "ones", "docs"])
 
 
@@ -82,11 +96,10 @@ class Index:
 
     def vectors(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Unit vectors of all texts: where each starts, its terms, their weights."""
-        hashes, owners = terms_of(words)
-        at = np.searchsorted(self.terms, hashes)
-        known = at < len(self.terms)
-        known[known] = self.terms[at[known]] == hashes[known]
-        owner, term, count = _counts(at[known], owners[known])
+        owner, term, count = _counts(*terms_of(words))
+        at = np.minimum(np.searchsorted(self.terms, term), len(self.terms) - 1)
+        known = self.terms[at] == term if len(self.terms) else np.zeros(len(term), dtype=bool)
+        owner, term, count = owner[known], at[known], count[known]
         weight = (1 + np.log(count)) * self.idf[term]
         n = len(words.bounds) - 1
         length = np.sqrt(np.bincount(owner, weight ** 2, n))
@@ -97,59 +110,99 @@ class Index:
         sizes = np.diff(first)
         bare = labels[sizes == 0]
         self.bare = (bare.sum() + self.base) / (len(bare) + 1)
-        self.ids, self.labels = ids[sizes > 0], labels[sizes > 0].astype(float)
-        example = np.repeat(np.arange(len(self.ids), dtype=np.int32), sizes[sizes > 0])
+        ids, labels, sizes = ids[sizes > 0], labels[sizes > 0].astype(float), sizes[sizes > 0]
+        if not len(ids):
+            return
+        # Each example goes next to others that are closest to the same one of a few.
+        starts, like = np.cumsum(sizes) - sizes, []
+        for i in np.linspace(0, len(ids) - 1, min(PIVOTS, len(ids))).astype(int):
+            one = np.zeros(len(self.terms), dtype=np.float32)
+            one[term[starts[i]: starts[i] + sizes[i]]] = weight[starts[i]: starts[i] + sizes[i]]
+            like.append(np.add.reduceat(one[term] * weight, starts))
+        order = np.lexsort((-np.max(like, axis=0), np.argmax(like, axis=0)))
+        self.ids, self.labels, again = ids[order], labels[order], _runs(starts[order], sizes[order])
+        term, weight, sizes = term[again], weight[again], sizes[order]
+        example = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
         by_term = np.argsort(term, kind="stable")
-        self.example, self.weight = example[by_term], weight[by_term].astype(np.float32)
-        self.first = np.searchsorted(term[by_term], np.arange(len(self.terms) + 1))
-        if len(self.ids):
-            first = np.append(first[:-1][sizes > 0], len(term))
-            votes = np.concatenate([self.votes(first[at: at + 257], term, weight, at)[0] for at in range(0, len(self.ids), 256)])
-            self.knots = _rising(votes, self.labels, self.base)
+        self.example, self.weight, held = example[by_term], weight[by_term].astype(np.float32), term[by_term]
+        del again, example, by_term
+        new = np.concatenate([[True], (np.diff(held) > 0) | (np.diff(self.example // BLOCK) > 0)])
+        at = np.flatnonzero(new)
+        self.at = np.append(at, len(held))  # where the examples of each (term, block) begin
+        self.block, self.high = self.example[at] // BLOCK, np.maximum.reduceat(self.weight, at)
+        self.first = np.searchsorted(held[at], np.arange(len(self.terms) + 1))
+        first = np.append(0, np.cumsum(sizes))
+        votes = np.concatenate([self.votes(first[i: i + 257], term, weight, i)[0] for i in range(0, len(ids), 256)])
+        self.knots = _rising(votes, self.labels, self.base)
         self.matrix = None  # made again where it is used, so that it need not be sent
 
-    def cosines(self, first: np.ndarray, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """Cosine of each vector (a row) with each example (a column)."""
-        n, sizes = len(self.ids), np.diff(self.first)
-        if self.matrix is None:
-            common = sizes > max(1, COMMON * n)
+    def cosines(self, first: np.ndarray, term: np.ndarray, weight: np.ndarray, k: int) -> np.ndarray:
+        """Cosine of each vector (a row) with each example (a column), right for
+        the ``k`` nearest; 0 in blocks that can't hold one of them."""
+        blocks = -(-len(self.ids) // BLOCK)
+        n, sizes = blocks * BLOCK, np.diff(self.first)
+        if self.matrix is None:  # terms that most blocks have are multiplied at once
+            common = np.diff(self.at[self.first]) > max(1, COMMON * len(self.ids))
             self.row = np.where(common, np.cumsum(common) - 1, -1)
             self.matrix = np.zeros((int(common.sum()), n), dtype=np.float32)
-            here = np.repeat(self.row, sizes)
+            here = np.repeat(self.row, np.diff(self.at[self.first]))
             self.matrix[here[here >= 0], self.example[here >= 0]] = self.weight[here >= 0]
         vector = np.repeat(np.arange(len(first) - 1), np.diff(first))
         term, weight = term[first[0]: first[-1]], weight[first[0]: first[-1]].astype(np.float32)
         row = self.row[term]
         dense = np.zeros((len(first) - 1, len(self.matrix)), dtype=np.float32)
         dense[vector[row >= 0], row[row >= 0]] = weight[row >= 0]
-        scores = dense @ self.matrix
+        scores = (dense @ self.matrix).reshape(-1, blocks, BLOCK)
         vector, term, weight = vector[row < 0], term[row < 0], weight[row < 0]
         ends = np.cumsum(sizes[term])
-        at = 0
-        while at < len(term):  # a bounded number of postings at a time, for whole vectors
+        at = low = 0
+        while low < len(scores):  # a bounded number of postings at a time, for whole vectors
             to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + POSTINGS)))
-            to = int(np.searchsorted(vector, vector[to - 1], side="right"))
-            many = sizes[term[at:to]]
-            place = np.arange(many.sum()) + np.repeat(self.first[term[at:to]] - np.cumsum(many) + many, many)
-            low, high = vector[at], vector[to - 1] + 1
-            cell = np.repeat((vector[at:to] - low) * n, many) + self.example[place]
-            scores[low:high] += np.bincount(cell, np.repeat(weight[at:to], many) * self.weight[place], (high - low) * n).reshape(-1, n)
-            at = to
-        return scores.round(5)
+            high = int(vector[to - 1]) + 1 if to < len(term) else len(scores)
+            to = int(np.searchsorted(vector, high))
+            self._add_rare(scores[low:high], vector[at:to] - low, term[at:to], weight[at:to], k)
+            at, low = to, high
+        return scores.reshape(len(scores), n)[:, :len(self.ids)].round(5)
+
+    def _add_rare(self, scores: np.ndarray, vector: np.ndarray, term: np.ndarray, weight: np.ndarray, k: int) -> None:
+        """Complete ``scores`` (vector, block, example) with the terms outside the matrix."""
+        m, blocks, _ = scores.shape
+        sizes = self.first[term + 1] - self.first[term]
+        entry, vector, weight = _runs(self.first[term], sizes), np.repeat(vector, sizes), np.repeat(weight, sizes)
+        cell = vector * blocks + self.block[entry]
+        bound = scores.max(axis=2) + np.bincount(cell, weight * self.high[entry], m * blocks).reshape(m, blocks)
+
+        def read(chosen: np.ndarray) -> None:
+            of = np.flatnonzero(chosen.ravel()[cell])
+            many = self.at[entry[of] + 1] - self.at[entry[of]]
+            place = _runs(self.at[entry[of]], many)
+            where = np.repeat(vector[of] * (blocks * BLOCK), many) + self.example[place]
+            scores.reshape(-1)[:] += np.bincount(where, np.repeat(weight[of], many) * self.weight[place], scores.size)
+
+        begin = min(blocks, max(FIRST_BLOCKS, -(-k // BLOCK)))
+        best = np.argpartition(-bound, begin - 1, axis=1)[:, :begin]
+        done = np.zeros((m, blocks), dtype=bool)
+        np.put_along_axis(done, best, True, axis=1)
+        read(done)
+        found = np.take_along_axis(scores, best[:, :, None], axis=1).reshape(m, -1)
+        least = np.partition(found, -min(k, found.shape[1]), axis=1)[:, -min(k, found.shape[1])]
+        more = (bound >= least[:, None] - 2e-5) & ~done
+        read(more)
+        scores[~(done | more)] = 0
 
     def votes(self, first: np.ndarray, term: np.ndarray, weight: np.ndarray, leave: int | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
         """Share of label 1 among the nearest examples of each vector, each by
-        its similarity, and these examples, ties to the earlier one.  The base
-        share counts as one distant neighbour.  With ``leave``, the vectors are
-        the examples from that number on, and none is its own neighbour."""
-        scores = self.cosines(first, term, weight)
+        its similarity, and these examples, ties to the smaller identifier.  The
+        base share counts as one distant neighbour.  With ``leave``, the vectors
+        are the examples from that number on, and none is its own neighbour."""
+        scores = self.cosines(first, term, weight, NEIGHBOURS + (leave is not None))
         if leave is not None:
             scores[np.arange(len(scores)), leave + np.arange(len(scores))] = 0
         k = min(NEIGHBOURS, scores.shape[1])
         votes, nearest = np.zeros(len(scores)), []
         for i, (row, least) in enumerate(zip(scores, np.partition(scores, -k, axis=1)[:, -k])):
             near = np.flatnonzero(row >= max(least, 1e-5))
-            near = near[np.argsort(-row[near], kind="stable")][:k]
+            near = near[np.lexsort((self.ids[near], -row[near]))][:k]
             votes[i] = (row[near] @ self.labels[near] + 0.05 * self.base) / (row[near].sum() + 0.05)
             nearest.append(near)
         return votes, nearest
@@ -179,28 +232,26 @@ def _rising(votes: np.ndarray, labels: np.ndarray, base: float) -> np.ndarray:
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = MAX_LABELLED) -> Index:
-    """Index at most ``most`` labelled documents over all terms that at least
-    ``LEAST_DOCS`` of them have."""
+    """Index at most ``most`` labelled documents over all their terms."""
     sample = stored(training_texts(docs, labels, label, most), "labelled")
     total, ones = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     base = (ones + 1) / (total + 2)
-    known = (sample.mapInArrow(_term_classes, "term long, ones long, docs long").groupBy("term").agg(F.sum("ones").alias("ones"), F.sum("docs").alias("docs"))
-             .filter(F.col("docs") >= LEAST_DOCS)).toArrow()
+    known = (sample.mapInArrow(_term_classes, "term long, ones long, docs long").groupBy("term").agg(F.sum("ones").alias("ones"), F.sum("docs").alias("docs"))).toArrow()
     term, ones, held = (known[c].to_numpy() for c in ("term", "ones", "docs"))
     # How much likelier the label of a document with the term is at the term's own share than at the base share.
-    share = np.clip(ones / held, 1e-9, 1 - 1e-9)
+    share = (ones + 2 * base) / (held + 2)
     gain = share * np.log(share / base) + (1 - share) * np.log((1 - share) / (1 - base))
-    index = Index(term.view(np.uint64), np.log((total + 1) / held) * np.sqrt(np.maximum(gain, LEAST_GAIN)), base)
+    index = Index(term, np.log((total + 1) / held) * np.sqrt(np.maximum(gain, LEAST_GAIN)), base)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in words_of(batch["text"]):
                 first, term, weight = index.vectors(words)
-                lists = [pa.ListArray.from_arrays(first.astype(np.int32), pa.array(x)) for x in (term.astype(np.int32), weight)]
+                lists = [pa.ListArray.from_arrays(first.astype(np.int32), pa.array(x)) for x in (term.astype(np.int32), weight.astype(np.float32))]
                 yield pa.RecordBatch.from_arrays([*[batch[c].slice(words.first, len(first) - 1) for c in ("doc_id", "label")], *lists],
                                                  ["doc_id", "label", "terms", "weights"])
 
-    found = sample.mapInArrow(vectors, "doc_id long, label int, terms array<int>, weights array<double>").toArrow()
+    found = sample.mapInArrow(vectors, "doc_id long, label int, terms array<int>, weights array<float>").toArrow()
     found = found.sort_by([("doc_id", "ascending"), ("label", "ascending")]).combine_chunks()
     terms, weights = (pa.concat_arrays(found[c].chunks) if found[c].num_chunks else pa.array([], found[c].type) for c in ("terms", "weights"))
     first = np.concatenate([[0], np.cumsum(terms.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
