@@ -124,29 +124,35 @@ class Index:
         term, weight, sizes = term[again], weight[again], sizes[order]
         example = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
         by_term = np.argsort(term, kind="stable")
-        self.example, self.weight, held = example[by_term], weight[by_term].astype(np.float32), term[by_term]
+        self.example, self.weight = example[by_term], weight[by_term].astype(np.float32)
+        self.held = np.searchsorted(term[by_term], np.arange(len(self.terms) + 1))
         del again, example, by_term
-        new = np.concatenate([[True], (np.diff(held) > 0) | (np.diff(self.example // BLOCK) > 0)])
-        at = np.flatnonzero(new)
-        self.at = np.append(at, len(held))  # where the examples of each (term, block) begin
-        self.block, self.high = self.example[at] // BLOCK, np.maximum.reduceat(self.weight, at)
-        self.first = np.searchsorted(held[at], np.arange(len(self.terms) + 1))
         first = np.append(0, np.cumsum(sizes))
         votes = np.concatenate([self.votes(first[i: i + 257], term, weight, i)[0] for i in range(0, len(ids), 256)])
         self.knots = _rising(votes, self.labels, self.base)
-        self.matrix = None  # made again where it is used, so that it need not be sent
+        self.matrix = self.row = self.at = self.block = self.high = self.first = None  # made again where they are used, not sent
+
+    def _open(self) -> None:
+        """Find the blocks of each term, and put terms that many examples share in a matrix."""
+        held, blocks = np.diff(self.held), -(-len(self.ids) // BLOCK)
+        term = np.repeat(np.arange(len(held), dtype=np.int32), held)
+        at = np.flatnonzero(np.concatenate([[True], (np.diff(term) > 0) | (np.diff(self.example // BLOCK) > 0)]))
+        self.at = np.append(at, len(term))  # where the examples of each (term, block) begin
+        self.block, self.high = self.example[at] // BLOCK, np.maximum.reduceat(self.weight, at)
+        self.first = np.searchsorted(at, self.held)
+        common = held > max(1, COMMON * len(self.ids))
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.matrix = np.zeros((int(common.sum()), blocks * BLOCK), dtype=np.float32)
+        here = self.row[term]
+        self.matrix[here[here >= 0], self.example[here >= 0]] = self.weight[here >= 0]
 
     def cosines(self, first: np.ndarray, term: np.ndarray, weight: np.ndarray, k: int) -> np.ndarray:
         """Cosine of each vector (a row) with each example (a column), right for
         the ``k`` nearest; 0 in blocks that can't hold one of them."""
-        blocks = -(-len(self.ids) // BLOCK)
-        n, sizes = blocks * BLOCK, np.diff(self.first)
-        if self.matrix is None:  # terms that most blocks have are multiplied at once
-            common = np.diff(self.at[self.first]) > max(1, COMMON * len(self.ids))
-            self.row = np.where(common, np.cumsum(common) - 1, -1)
-            self.matrix = np.zeros((int(common.sum()), n), dtype=np.float32)
-            here = np.repeat(self.row, np.diff(self.at[self.first]))
-            self.matrix[here[here >= 0], self.example[here >= 0]] = self.weight[here >= 0]
+        if self.matrix is None:
+            self._open()
+        blocks, sizes = -(-len(self.ids) // BLOCK), np.diff(self.first)
+        n = blocks * BLOCK
         vector = np.repeat(np.arange(len(first) - 1), np.diff(first))
         term, weight = term[first[0]: first[-1]], weight[first[0]: first[-1]].astype(np.float32)
         row = self.row[term]
