@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,3 +91,17 @@ def test_title_phrases_brute_force(spark, odd_dir):
                 for w2 in by_sig.get("".join(sorted((ct - c1).elements())), []):
                     want.add((t, f"{w1} {w2}", 2))
     assert got == want
+
+
+def test_phrases_are_found_in_one_search(spark):
+    # A long made-up title over many short words: partial covers are not stored round by round.
+    words = ["".join(p) for n in (1, 2, 3) for p in product("abcé", repeat=n)]
+    title = "abcabcé é"
+    titles = spark.createDataFrame([(title, _sig(title.replace(" ", "")))], "title string, sig string")
+    spark.sparkContext.setJobGroup("phrases", "phrases")
+    got = [r.phrase for r in V.phrase_covers(titles, _vocab(spark, words), 3).collect()]
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("phrases")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    want = {" ".join(p) for p in product(words, repeat=3) if _sig("".join(p)) == _sig("abcabcéé")}
+    assert len(got) == len(set(got)) and set(got) == want and want
+    assert len(jobs) <= 12
