@@ -13,7 +13,7 @@ stopped; the result equals one uninterrupted run.
 * ``latest_inputs``: the update with the highest seq per (sheet, name), as
   a keyed streaming aggregate whose changed keys are appended per batch.
 * ``value_changes``: per cell, updates that are not stale and change the
-  value, from a keyed state of (highest accepted seq, last accepted value).
+  value, found by windows over a batch and the last accepted update of each cell.
 * ``sheet_values``: after each batch, re-evaluates only the cells that its
   edits reach, with every edited cell turned into a literal.
 * ``compact_updates``: the update log without old updates that were replaced.
@@ -23,11 +23,9 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..plans.dependents import evaluate_edited
 from ..plans.sheets import evaluate
@@ -40,7 +38,6 @@ LATEST = ["seq", "value", "event_ts"]
 UPDATE = ["update_id", "sheet_id", "name", "seq", "value", "event_ts", "ingest_ts"]
 KEEP = "7 DAYS"
 CHANGE_SCHEMA = "sheet_id long, name string, seq long, value double, event_ts timestamp"
-STATE_SCHEMA = "max_seq long, last_value double, last_null boolean"
 
 
 def update_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -98,46 +95,38 @@ def latest_inputs(spark: SparkSession, source: str, target: str, checkpoint: str
     return table.read().select(*KEY, *LATEST)
 
 
-def _accept_changes(key, frames, state: GroupState):
-    """Updates of one cell within a micro-batch, in arrival order: drop stale
-    ones (seq not above the highest accepted) and pass on those whose value
-    differs from the previously accepted one (null equals null)."""
-    pdf = pd.concat(list(frames), ignore_index=True).sort_values(["ingest_ts", "update_id"], kind="stable")
-    if state.exists:
-        max_seq, last_value, last_null = state.get
-        last_value = 0.0 if last_value is None else last_value
-        seen = True
-    else:
-        max_seq, last_value, last_null, seen = np.iinfo(np.int64).min, 0.0, False, False
-    seq = pdf["seq"].to_numpy(dtype=np.int64)
-    before = np.maximum.accumulate(np.concatenate([[max_seq], seq]))[:-1]
-    acc = pdf[seq > before]
-    values = acc["value"].to_numpy(dtype=float)
-    nulls = acc["value"].isna().to_numpy()
-    prev_v = np.concatenate([[last_value], values[:-1]])
-    prev_n = np.concatenate([[last_null], nulls[:-1]])
-    first = np.zeros(len(acc), dtype=bool)
-    if not seen and len(acc):
-        first[0] = True
-    differs = np.where(nulls | prev_n, nulls != prev_n, values != prev_v)
-    out = acc[first | differs]
-    if len(acc):
-        state.update((int(acc["seq"].iloc[-1]), None if nulls[-1] else float(values[-1]), bool(nulls[-1])))
-    yield out[["sheet_id", "name", "seq", "value", "event_ts"]]
-
-
-def changes_stream(updates: DataFrame) -> DataFrame:
-    """The accepted value changes of an update stream."""
-    return updates.groupBy(*KEY).applyInPandasWithState(
-        _accept_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def accepted_updates(updates: DataFrame, known: DataFrame) -> DataFrame:
+    """Updates that are not stale (seq above all that came before for the cell),
+    in arrival order.  ``changed``: the value differs from the one accepted before
+    (null equals null), or there is none; ``last``: no later one was accepted.
+
+    ``known`` has what was accepted last for each cell before these updates."""
+    arrival = Window.partitionBy(*KEY).orderBy(F.col("ingest_ts").asc_nulls_first(), "update_id")
+    columns = [*KEY, "seq", F.nanvl("value", F.lit(None).cast("double")).alias("value"), "event_ts"]
+    # What is known counts as the first arrival.
+    first = known.select(*columns, F.lit(None).cast("timestamp").alias("ingest_ts"), F.lit(None).cast("long").alias("update_id"), F.lit(True).alias("old"))
+    rows = first.unionByName(updates.select(*columns, "ingest_ts", "update_id", F.lit(False).alias("old")))
+    highest = F.max("seq").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
+    accepted = rows.withColumn("highest", highest).filter("highest IS NULL OR seq > highest")
+    changed = F.col("highest").isNull() | ~F.col("value").eqNullSafe(F.lag("value").over(arrival))
+    return accepted.select(*KEY, *LATEST, "old", changed.alias("changed"), F.lead("seq").over(arrival).isNull().alias("last")).filter("NOT old").drop("old")
 
 
 def value_changes(spark: SparkSession, source: str, target: str, checkpoint: str,
                   files_per_batch: int | None = None) -> DataFrame:
-    """Append the accepted value changes to ``target`` and return them."""
-    stream = changes_stream(update_stream(spark, source, files_per_batch))
-    _drain(stream.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
-    return spark.read.schema(CHANGE_SCHEMA).parquet(target)
+    """Append the accepted value changes to the table at ``target`` and return them."""
+    known = latest_table(spark, os.path.join(target, "accepted"))
+    changes = StateTable(spark, os.path.join(target, "changes"), CHANGE_SCHEMA, lambda rows: rows)
+
+    def keep(updates: DataFrame, batch_id: int) -> None:
+        accepted = accepted_updates(updates, known.read(before=batch_id)).persist(StorageLevel.DISK_ONLY)
+        changes.append(accepted.filter("changed").select(*KEY, *LATEST), batch_id)
+        known.append(accepted.filter("last").select(*KEY, *LATEST), batch_id)
+        accepted.unpersist()
+        known.compact(batch_id)
+
+    _drain(update_stream(spark, source, files_per_batch).writeStream.foreachBatch(keep), checkpoint)
+    return changes.read().select(*KEY, *LATEST)
 
 
 def sheet_values(spark: SparkSession, formulas: DataFrame, source: str, target: str, checkpoint: str,

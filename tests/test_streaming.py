@@ -1,6 +1,7 @@
 import math
 import os
 import tempfile
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pyarrow as pa
@@ -152,3 +153,14 @@ def test_broken_snapshots_and_replays(spark):
         table.append(spark.createDataFrame([("a", 7)], "k string, v long"), 4)
         table.compact(5, every=1)
         assert state() == expect | {"a": 7}
+
+
+def test_changes_follow_what_was_accepted_before(spark):
+    # Made-up updates of two cells; "x" was last accepted with seq 10 and no value.
+    known = spark.createDataFrame([(1, "x", 10, None, None)], "sheet_id long, name string, seq long, value double, event_ts timestamp")
+    at = datetime(2026, 1, 1)
+    rows = [(i, 1, name, seq, value, at, at + timedelta(seconds=i)) for i, (name, seq, value) in enumerate(
+        [("x", 9, 5.0), ("x", 11, None), ("y", 1, None), ("x", 12, 2.0), ("x", 12, 3.0), ("y", 2, None)])]
+    updates = spark.createDataFrame(rows, "update_id long, sheet_id long, name string, seq long, value double, event_ts timestamp, ingest_ts timestamp")
+    got = {(r.name, r.seq, r.value, r.changed, r.last) for r in U.accepted_updates(updates, known).collect()}
+    assert got == {("x", 11, None, False, False), ("x", 12, 2.0, True, True), ("y", 1, None, True, False), ("y", 2, None, False, True)}
