@@ -1,28 +1,76 @@
-"""Breadth-first search over an edge table, level by level, as joins.
-
-Each level is one join of the current frontier with the edges, followed by
-anti-joins that drop states already seen, and is stored as a checkpoint so
-the lineage stays one level deep however long the search runs.  A search
-stops when a level comes out empty, so cycles end it rather than loop.
-
-For an undirected graph (every edge has its reverse) the neighbours of
-level ``d`` all lie in levels ``d - 1``, ``d`` and ``d + 1``, so only the
-two latest levels are needed to recognise seen states and no growing
-visited set has to be joined at every level.  Directed graphs keep and join
-the full visited set.
-
-Every join is keyed on the partition column and the whole state, so a
-partition (one terrain, say) holding a third of all states still spreads
-over many tasks.
+"""Searches in graphs that fall into partitions, such as one terrain each.
+
+Partitions are dealt into groups of a bounded number of edges.  A task holds one
+group and searches all its partitions at once, so edges are shuffled once
+however long the search runs.
+
+A partition with more than ``LARGE_PARTITION`` edges is searched level by level,
+as joins: each level is one join of the current frontier with the edges,
+followed by anti-joins that drop states already seen, and is stored as a
+checkpoint so the lineage stays one level deep.  These joins are keyed on the
+partition column and the whole state, so they spread over many tasks.  For an
+undirected graph (every edge has its reverse) the neighbours of level ``d`` all
+lie in levels ``d - 1``, ``d`` and ``d + 1``, so only the two latest levels are
+needed to recognise seen states.  Directed graphs keep and join all of them.
+
+A search stops when a level comes out empty, so cycles end it rather than loop.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 
+GROUP_EDGES = 50_000
+LARGE_PARTITION = 500_000
+
+
+def _dealt(edges: DataFrame, part: str) -> tuple[DataFrame | None, int]:
+    """The partitions too large for one task (None without any), and the number
+    of groups for the others."""
+    sizes = edges.groupBy(part).count().checkpoint()
+    small = sizes.filter(F.col("count") <= LARGE_PARTITION).agg(F.sum("count")).first()[0] or 0
+    large = sizes.filter(F.col("count") > LARGE_PARTITION).select(part)
+    return None if large.isEmpty() else large, max(1, math.ceil(small / GROUP_EDGES))
+
+
+def _grouped(rows: DataFrame, part: str, groups: int):
+    group = F.pmod(F.xxhash64(part), F.lit(groups)).cast("int")
+    # More partitions than groups, because groups that meet in one wait for each other.
+    return rows.withColumn("__group", group).repartition(2 * groups, "__group").groupBy("__group")
+
+
+def _numbered(rows: pd.DataFrame, part: str, state: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of the states that ``rows`` come from and lead to, and for each
+    number a place where it occurs, counted through the first and then the second."""
+    number = np.zeros(2 * len(rows), dtype=np.int64)
+    for a, b in [(part, part), *((s, f"__to_{s}") for s in state)]:
+        code, values = pd.factorize(pd.concat([rows[a], rows[b]], ignore_index=True), use_na_sentinel=False)
+        number = pd.factorize(number * len(values) + code)[0]
+    place = np.zeros(number.max() + 1, dtype=np.int64)
+    place[number] = np.arange(len(number))
+    return number[:len(rows)], number[len(rows):], place
+
+
+def _fewest_edges(a: np.ndarray, b: np.ndarray, level: np.ndarray, n: int) -> np.ndarray:
+    """Fewest edges ``a -> b`` from any node of ``level`` to each of ``n`` nodes; -1 out of reach."""
+    order = np.argsort(a, kind="stable")
+    b, first = b[order], np.searchsorted(a[order], np.arange(n + 1))
+    steps, length = np.full(n, -1), 0
+    while len(level):
+        steps[level] = length
+        length += 1
+        sizes = first[level + 1] - first[level]
+        found = b[np.arange(sizes.sum()) + np.repeat(first[level] - np.cumsum(sizes) + sizes, sizes)]
+        level = np.unique(found[steps[found] < 0])
+    return steps
+
 
 def bfs_distances(edges: DataFrame, sources: DataFrame, part: str, state: list[str],
                   undirected: bool = True) -> DataFrame:
@@ -30,15 +78,39 @@ def bfs_distances(edges: DataFrame, sources: DataFrame, part: str, state: list[s
     of the same partition and its least number of edges from one.
 
     ``edges`` holds ``part``, ``from_<s>`` and ``to_<s>`` for each state
-    column ``s``; ``sources`` holds ``part`` and the state columns.
+    column ``s`` and is read twice, so it should be stored; ``sources`` holds
+    ``part`` and the state columns.
     """
-    spark = sources.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(sources.sparkSession)
     keys = [part, *state]
-    # Edges are stored once, hash-partitioned on the join keys, so that every
-    # level shuffles only its (small) frontier.
-    step = edges.select(part, *[F.col(f"from_{s}").alias(s) for s in state],
-                        *[F.col(f"to_{s}").alias(f"__to_{s}") for s in state]).repartition(*keys).checkpoint(eager=True)
+    step = edges.select(part, *[F.col(f"from_{s}").alias(s) for s in state], *[F.col(f"to_{s}").alias(f"__to_{s}") for s in state])
+    large, groups = _dealt(step, part)
+    if large is not None:
+        by_level = _distances_by_level(step.join(large, part, "left_semi"), sources.join(large, part, "left_semi"), keys, state, undirected)
+        step, sources = step.join(large, part, "left_anti"), sources.join(large, part, "left_anti")
+
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        a, b, place = _numbered(rows, part, state)
+        source = rows["__source"].to_numpy(bool)
+        steps = _fewest_edges(a[~source], b[~source], np.unique(a[source]), len(place))
+        found = np.flatnonzero(steps >= 0)
+        at, turned = place[found] % len(rows), place[found] >= len(rows)
+        out = {part: rows[part].to_numpy()[at]}
+        out |= {s: np.where(turned, rows[f"__to_{s}"].to_numpy()[at], rows[s].to_numpy()[at]) for s in state}
+        return pd.DataFrame(out | {"distance": steps[found]})
+
+    # A source is a row that leads to itself.
+    rows = step.withColumn("__source", F.lit(False)).unionByName(
+        sources.select(*keys, *[F.col(s).alias(f"__to_{s}") for s in state], F.lit(True).alias("__source")))
+    types = dict(sources.dtypes)
+    out = _grouped(rows, part, groups).applyInPandas(search, ", ".join(f"`{k}` {types[k]}" for k in keys) + ", distance int")
+    return out if large is None else out.unionByName(by_level)
+
+
+def _distances_by_level(step: DataFrame, sources: DataFrame, keys: list[str], state: list[str], undirected: bool) -> DataFrame:
+    """Distances in partitions of any size."""
+    part = keys[0]
+    step = step.repartition(*keys).checkpoint(eager=True)
     level = sources.select(*keys).distinct().checkpoint(eager=True)
     levels = [level.withColumn("distance", F.lit(0))]
     previous = None

@@ -41,7 +41,7 @@ def evaluate_edited(formulas: DataFrame, edited: DataFrame, inputs: DataFrame, v
     there instead of being computed."""
     key = ["sheet_id", "name"]
     # A cell that was edited has a value of its own and reads no other any more.
-    reads = read_names(formulas.join(inputs, key, "left_anti"), F.col("name").alias("to_name")).withColumnRenamed("read", "from_name").distinct()
+    reads = read_names(formulas.join(inputs, key, "left_anti"), F.col("name").alias("to_name")).withColumnRenamed("read", "from_name").distinct().checkpoint()
     reached = bfs_distances(reads, edited.select(*key), "sheet_id", ["name"], undirected=False).select(*key).checkpoint()
     cells = with_inputs(formulas.join(reached, key, "left_semi"), inputs)
     first = values.groupBy(*key).agg(F.min_by("value", "formula_id").alias("known"), F.lit(True).alias("fixed"))

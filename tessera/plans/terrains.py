@@ -5,14 +5,15 @@ A terrain is a text mask (``-`` closed, anything else open, ``S`` start,
 ``T`` goal).  A block covers one cell standing or two neighbouring cells
 lying.  Every job here is a set of joins keyed on (terrain, cells): the
 legal states come from self-joins of the open cells, the moves from
-candidate positions checked against the legal states, and searches run as
-level-by-level joins (``operators.graph``).  Each move has its inverse
-(Left/Right, Up/Down), so the move graph is undirected.
+candidate positions checked against the legal states.  Searches run in groups
+of terrains (``operators.graph``).  Each move has its inverse (Left/Right,
+Up/Down), so the move graph is undirected.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,16 +117,21 @@ def block_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return moves.select("grid_id", *[f"from_{s}" for s in STATE], "move", *[f"to_{s}" for s in STATE])
 
 
+def stored_moves(moves: DataFrame) -> DataFrame:
+    """``moves`` as Parquet under the checkpoint folder, for searches that read them more than once."""
+    return write_parquet(moves, f"{checkpoint_dir(moves.sparkSession).rstrip('/')}/moves-{uuid.uuid4().hex}")
+
+
 def reachable_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every state reachable from the start and its fewest moves."""
     c, moves = move_graph(read_table(spark, tables_dir, "terrains"))
-    return bfs_distances(moves, first_symbol(c, "S"), "grid_id", STATE)
+    return bfs_distances(stored_moves(moves), first_symbol(c, "S"), "grid_id", STATE)
 
 
 def solutions(terrains: DataFrame) -> DataFrame:
     """``grid_id, solved, n_moves, moves`` for every terrain."""
     c, moves = move_graph(terrains)
-    moves = moves.checkpoint(eager=True)
+    moves = stored_moves(moves)
     starts, goals = first_symbol(c, "S"), first_symbol(c, "T")
     # Distances to the goal: a search from the goal, the graph being undirected.
     to_goal = bfs_distances(moves, goals, "grid_id", STATE)

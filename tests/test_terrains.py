@@ -2,6 +2,7 @@ from collections import deque
 
 import pytest
 
+from tessera.operators import graph
 from tessera.plans import terrains as T
 
 from .oracle import assert_same_rows
@@ -88,3 +89,16 @@ def test_hand_terrain(spark):
     assert sol[4].moves == _solve(masks[3][1])[1]
     cells = T.cells(df).filter("grid_id = 1").collect()
     assert max(c.col for c in cells if c.row == 1) == 4 and {c.row for c in cells} == {0, 1, 2}
+
+
+@pytest.mark.parametrize("large", [100, graph.LARGE_PARTITION])
+def test_searches_in_groups_and_by_joins(spark, monkeypatch, large):
+    # Made-up terrains: corridors of several lengths.  With the low limit the longer ones are searched by joins.
+    monkeypatch.setattr(graph, "LARGE_PARTITION", large)
+    monkeypatch.setattr(graph, "GROUP_EDGES", 60)
+    masks = [(i, "S" + "o" * n + "T\n" + "o" * (n + 2)) for i, n in enumerate([2, 5, 11, 14])]
+    df = spark.createDataFrame(masks, "grid_id long, mask string")
+    assert {r.grid_id: r.moves for r in T.solutions(df).collect()} == {i: _solve(m)[1] for i, m in masks}
+    c, moves = T.move_graph(df)
+    distances = graph.bfs_distances(moves, T.first_symbol(c, "S"), "grid_id", T.STATE)
+    assert {tuple(r) for r in distances.collect()} == {(i, *s, d) for i, m in masks for s, d in _solve(m)[0].items()}
