@@ -145,17 +145,53 @@ def smallest_shortest_walks(edges: DataFrame, starts: DataFrame, to_goal: DataFr
 
     ``to_goal`` holds ``part, *state, distance`` with each state's distance
     to the goal (a search from the goal over reversed edges).  The walk
-    moves, at every step and for all partitions at once, along the lowest
-    ranked edge that brings it one step closer to the goal; that greedy
-    choice gives the smallest walk because every choice keeps a shortest
-    completion available.  Starts not connected to their goal give no row.
+    moves, at every step, along the lowest ranked edge that brings it one step
+    closer to the goal; that greedy choice gives the smallest walk because
+    every choice keeps a shortest completion available.  Starts not connected
+    to their goal give no row.  ``edges`` is read twice, as in a search.
     """
+    keys, to = [part, *state], [f"__to_{s}" for s in state]
+    step = edges.select(part, *[F.col(f"from_{s}").alias(s) for s in state], *[F.col(f"to_{s}").alias(f"__to_{s}") for s in state], label, rank)
+    large, groups = _dealt(step, part)
+    if large is not None:
+        of_large = [x.join(large, part, "left_semi") for x in (step, starts, to_goal)]
+        by_step = _walks_by_step(*of_large, part, state, label, rank)
+        step, starts, to_goal = (x.join(large, part, "left_anti") for x in (step, starts, to_goal))
+
+    def walk(rows: pd.DataFrame) -> pd.DataFrame:
+        a, b, place = _numbered(rows, part, state)
+        kind, left = rows["__kind"].to_numpy(), np.full(len(place), -1)
+        left[a[kind == 1]] = rows["__left"].to_numpy()[kind == 1]
+        closer = np.flatnonzero((kind == 0) & (left[b] >= 0) & (left[b] == left[a] - 1))
+        best = rows.iloc[closer].assign(__from=a[closer], __next=b[closer]).sort_values(["__from", rank, label, *to]).drop_duplicates("__from")
+        next_node, labels = np.full(len(place), -1), np.full(len(place), None, dtype=object)
+        next_node[best["__from"]], labels[best["__from"]] = best["__next"], best[label]
+        found = []
+        for at in np.flatnonzero((kind == 2) & (left[a] >= 0)):
+            node, path = a[at], []
+            while left[node] > 0:
+                path.append(labels[node])
+                node = next_node[node]
+            found.append((rows[part].iloc[at], path))
+        return pd.DataFrame(found, columns=[part, "path"])
+
+    def marked(df: DataFrame, kind: int, left) -> DataFrame:
+        """States as rows that lead to themselves, beside the edges (kind 0)."""
+        return df.select(*keys, *[F.col(s).alias(f"__to_{s}") for s in state], F.lit("").alias(label), F.lit(0).alias(rank),
+                         F.lit(kind).alias("__kind"), left.cast("int").alias("__left"))
+
+    rows = step.withColumns({"__kind": F.lit(0), "__left": F.lit(0)}).unionByName(
+        marked(to_goal, 1, F.col("distance"))).unionByName(marked(starts, 2, F.lit(0)))
+    out = _grouped(rows, part, groups).applyInPandas(walk, f"`{part}` {dict(starts.dtypes)[part]}, path array<string>")
+    return out if large is None else out.unionByName(by_step)
+
+
+def _walks_by_step(step: DataFrame, starts: DataFrame, to_goal: DataFrame, part: str, state: list[str], label: str, rank: str) -> DataFrame:
+    """Walks in partitions of any size, a step of all of them at a time."""
     keys = [part, *state]
     dist = to_goal.select(part, *[F.col(s).alias(f"__to_{s}") for s in state],
                           F.col("distance").alias("__to_d"))
-    step = edges.select(part, *[F.col(f"from_{s}").alias(s) for s in state],
-                        *[F.col(f"to_{s}").alias(f"__to_{s}") for s in state], label, rank
-                        ).repartition(*keys).checkpoint(eager=True)
+    step = step.repartition(*keys).checkpoint(eager=True)
     dist = dist.repartition(part, *[f"__to_{s}" for s in state]).checkpoint(eager=True)
     cur = starts.select(*keys).join(to_goal, keys).select(
         *keys, "distance", F.array().cast("array<string>").alias("path")).checkpoint(eager=True)

@@ -102,3 +102,14 @@ def test_searches_in_groups_and_by_joins(spark, monkeypatch, large):
     c, moves = T.move_graph(df)
     distances = graph.bfs_distances(moves, T.first_symbol(c, "S"), "grid_id", T.STATE)
     assert {tuple(r) for r in distances.collect()} == {(i, *s, d) for i, m in masks for s, d in _solve(m)[0].items()}
+
+
+def test_long_ways_take_no_more_jobs(spark):
+    def jobs(n: int) -> int:
+        group = f"corridor-{n}"
+        spark.sparkContext.setJobGroup(group, "a made-up corridor")
+        T.solutions(spark.createDataFrame([(1, "S" + "o" * n + "T")], "grid_id long, mask string")).collect()
+        spark.sparkContext.setJobGroup("", "")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs(32) <= jobs(5) + 2
