@@ -12,9 +12,11 @@ each leaving itself out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,7 +93,6 @@ class Index:
         order = np.argsort(terms)
         self.terms, self.idf = terms[order], idf[order]
         self.base = self.bare = base
-        self.knots = np.array([[0.0, base], [1.0, base]])
         self.ids, self.labels, self.matrix = np.zeros(0, np.int64), np.zeros(0), None
 
     def vectors(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,16 +121,11 @@ class Index:
             one[term[starts[i]: starts[i] + sizes[i]]] = weight[starts[i]: starts[i] + sizes[i]]
             like.append(np.add.reduceat(one[term] * weight, starts))
         order = np.lexsort((-np.max(like, axis=0), np.argmax(like, axis=0)))
-        self.ids, self.labels, again = ids[order], labels[order], _runs(starts[order], sizes[order])
-        term, weight, sizes = term[again], weight[again], sizes[order]
-        example = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
-        by_term = np.argsort(term, kind="stable")
-        self.example, self.weight = example[by_term], weight[by_term].astype(np.float32)
-        self.held = np.searchsorted(term[by_term], np.arange(len(self.terms) + 1))
-        del again, example, by_term
-        first = np.append(0, np.cumsum(sizes))
-        votes = np.concatenate([self.votes(first[i: i + 257], term, weight, i)[0] for i in range(0, len(ids), 256)])
-        self.knots = _rising(votes, self.labels, self.base)
+        self.ids, self.labels = ids[order], labels[order]
+        example = np.repeat(np.argsort(order).astype(np.int32), sizes)
+        by_term = np.argsort(term.astype(np.int64) * len(ids) + example)
+        self.example, self.weight = example[by_term], weight[by_term].astype(np.float32, copy=False)
+        self.held = np.append(0, np.cumsum(np.bincount(term, minlength=len(self.terms))))
         self.matrix = self.row = self.at = self.block = self.high = self.first = None  # made again where they are used, not sent
 
     def _open(self) -> None:
@@ -196,14 +192,14 @@ class Index:
         read(more)
         scores[~(done | more)] = 0
 
-    def votes(self, first: np.ndarray, term: np.ndarray, weight: np.ndarray, leave: int | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
+    def votes(self, first: np.ndarray, term: np.ndarray, weight: np.ndarray, leave: np.ndarray | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
         """Share of label 1 among the nearest examples of each vector, each by
         its similarity, and these examples, ties to the smaller identifier.  The
         base share counts as one distant neighbour.  With ``leave``, the vectors
-        are the examples from that number on, and none is its own neighbour."""
+        are the examples at these places, and none is its own neighbour."""
         scores = self.cosines(first, term, weight, NEIGHBOURS + (leave is not None))
         if leave is not None:
-            scores[np.arange(len(scores)), leave + np.arange(len(scores))] = 0
+            scores[np.arange(len(scores)), leave] = 0
         k = min(NEIGHBOURS, scores.shape[1])
         votes, nearest = np.zeros(len(scores)), []
         for i, (row, least) in enumerate(zip(scores, np.partition(scores, -k, axis=1)[:, -k])):
@@ -213,17 +209,25 @@ class Index:
             nearest.append(near)
         return votes, nearest
 
-    def score(self, first: np.ndarray, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, list[list[int]]]:
+    def score(self, first: np.ndarray, term: np.ndarray, weight: np.ndarray, knots: np.ndarray) -> tuple[np.ndarray, list[list[int]]]:
         """Calibrated scores and the examples they rest on."""
         scores, evidence = np.full(len(first) - 1, float(self.bare)), []
         for at in range(0, len(scores) if len(self.ids) else 0, 256):
             part = first[at: at + 257]
             votes, nearest = self.votes(part, term, weight)
-            scores[at: at + 256] = np.where(np.diff(part) > 0, np.interp(votes, *self.knots.T), self.bare)
+            scores[at: at + 256] = np.where(np.diff(part) > 0, np.interp(votes, *knots.T), self.bare)
             evidence += [self.ids[near[:3]].tolist() for near in nearest]
         return scores, evidence or [[]] * len(scores)
 
 
+@dataclass
+class Model:
+    """An index, sent to the executors once, and the curve from votes to scores."""
+
+    index: Broadcast[Index]
+    knots: np.ndarray
+
+
 def _rising(votes: np.ndarray, labels: np.ndarray, base: float) -> np.ndarray:
     """Knots (vote, share of label 1) of a rising curve through the examples:
     neighbouring groups that fall are pooled."""
@@ -237,7 +241,7 @@ def _rising(votes: np.ndarray, labels: np.ndarray, base: float) -> np.ndarray:
     return np.array([[g[0] / g[3], g[1] / g[2]] for g in groups] or [[0.0, base]])
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = MAX_LABELLED) -> Index:
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = MAX_LABELLED) -> Model:
     """Index at most ``most`` labelled documents over all their terms."""
     sample = stored(training_texts(docs, labels, label, most), "labelled")
     total, ones = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
@@ -262,18 +266,44 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int =
     terms, weights = (pa.concat_arrays(found[c].chunks) if found[c].num_chunks else pa.array([], found[c].type) for c in ("terms", "weights"))
     first = np.concatenate([[0], np.cumsum(terms.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
     index.add(found["doc_id"].to_numpy(), found["label"].to_numpy(), first, *(x.flatten().to_numpy(zero_copy_only=False) for x in (terms, weights)))
-    return index
+    del found, terms, weights
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+    return Model(shared, _calibrated(shared, sample) if len(index.ids) else np.array([[0.0, base], [1.0, base]]))
+
+
+def _calibrated(shared: Broadcast[Index], sample: DataFrame) -> np.ndarray:
+    """The curve from votes to scores.  Tasks find the votes on the examples,
+    which takes more memory than the index itself."""
+    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = shared.value
+        by_id = np.argsort(index.ids, kind="stable")
+        for batch in batches:
+            for words in words_of(batch["text"]):
+                first, term, weight = index.vectors(words)
+                ids = batch["doc_id"].slice(words.first, len(first) - 1).to_numpy()
+                place = by_id[np.minimum(np.searchsorted(index.ids, ids, sorter=by_id), len(by_id) - 1)]
+                for at in range(0, len(ids), 256):
+                    part = first[at: at + 257]
+                    known = np.diff(part) > 0  # texts without terms are no examples
+                    found, _ = index.votes(part, term, weight, place[at: at + 256])
+                    yield pa.RecordBatch.from_arrays([pa.array(place[at: at + 256][known]), pa.array(found[known])], ["place", "vote"])
 
+    found = sample.select("doc_id", "text").mapInArrow(votes, "place long, vote double").toArrow().sort_by("place")
+    return _rising(found["vote"].to_numpy(), shared.value.labels[found["place"].to_numpy()], shared.value.base)
 
-def score(docs: DataFrame, index: Index) -> DataFrame:
+
+def score(docs: DataFrame, model: Model) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``score`` and ``evidence`` (identifiers
     of the nearest examples).  Whole texts are read.  Null texts and texts
     without a known term get the share of label 1 among such examples."""
+    shared, knots = model.index, model.knots
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = shared.value
         for batch in batches:
             for words in words_of(batch["text"]):
                 first, term, weight = index.vectors(words)
-                scores, evidence = index.score(first, term, weight)
+                scores, evidence = index.score(first, term, weight, knots)
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"].slice(words.first, len(scores)), pa.array(scores, pa.float64()),
                     pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])

@@ -32,3 +32,16 @@ def test_nearest_examples_equal_those_of_all_cosines():
             assert np.allclose(cosines[i][index.ids[near] // 7], expect[expect > 1e-5][: len(near)], atol=2e-5)
             assert len(near) == (expect > 1e-5).sum()
     assert skipped > 0.3 * len(texts) ** 2
+
+
+def test_votes_on_examples_are_found_in_tasks(spark, monkeypatch):
+    # Made-up documents; the process that trains must not search the index itself.
+    rows = [(i, ("rude nasty awful" if i % 3 == 0 else "kind gentle nice") + f" word{i % 7}") for i in range(200)]
+    docs = spark.createDataFrame([*rows, (200, None), (201, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(202)], "doc_id long, toxic int")
+    searched = []
+    monkeypatch.setattr(toxicity.Index, "_open", lambda self, found=toxicity.Index._open: (searched.append(1), found(self)))
+    knots = toxicity.train(docs, labels).knots
+    assert not searched
+    assert len(knots) > 1 and (np.diff(knots[:, 1]) > 0).all()
+    assert knots[0, 1] < 0.1 and knots[-1, 1] > 0.9
