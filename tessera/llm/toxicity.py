@@ -28,11 +28,10 @@ MAX_LABELLED = 8000
 LEAST_GAIN = 1e-4
 PREFIXES = (4, 5, 6, 8)
 NEIGHBOURS = 15
-COMMON = 1 / 32
-BLOCK = 16
-FIRST_BLOCKS = 4
+COMMON = 1 / 24
+BLOCK = 16  # least examples in a block
+MOST_BLOCKS = 64
 PIVOTS = 48
-POSTINGS = 1 << 16
 TEXT_BITS = 20
 THRESHOLD = 0.3
 
@@ -130,15 +129,17 @@ class Index:
 
     def _open(self) -> None:
         """Find the blocks of each term, and put terms that many examples share in a matrix."""
-        held, blocks = np.diff(self.held), -(-len(self.ids) // BLOCK)
+        held = np.diff(self.held)
+        self.size = max(BLOCK, -(-len(self.ids) // MOST_BLOCKS))
         term = np.repeat(np.arange(len(held), dtype=np.int32), held)
-        at = np.flatnonzero(np.concatenate([[True], (np.diff(term) > 0) | (np.diff(self.example // BLOCK) > 0)]))
+        self.example = self.example.astype(np.intp)  # as NumPy counts places
+        at = np.flatnonzero(np.concatenate([[True], (np.diff(term) > 0) | (np.diff(self.example // self.size) > 0)]))
         self.at = np.append(at, len(term))  # where the examples of each (term, block) begin
-        self.block, self.high = self.example[at] // BLOCK, np.maximum.reduceat(self.weight, at)
+        self.block, self.high = self.example[at] // self.size, np.maximum.reduceat(self.weight, at)
         self.first = np.searchsorted(at, self.held)
         common = held > max(1, COMMON * len(self.ids))
         self.row = np.where(common, np.cumsum(common) - 1, -1)
-        self.matrix = np.zeros((int(common.sum()), blocks * BLOCK), dtype=np.float32)
+        self.matrix = np.zeros((int(common.sum()), -(-len(self.ids) // self.size) * self.size), dtype=np.float32)
         here = self.row[term]
         self.matrix[here[here >= 0], self.example[here >= 0]] = self.weight[here >= 0]
 
@@ -147,50 +148,35 @@ class Index:
         the ``k`` nearest; 0 in blocks that can't hold one of them."""
         if self.matrix is None:
             self._open()
-        blocks, sizes = -(-len(self.ids) // BLOCK), np.diff(self.first)
-        n = blocks * BLOCK
         vector = np.repeat(np.arange(len(first) - 1), np.diff(first))
         term, weight = term[first[0]: first[-1]], weight[first[0]: first[-1]].astype(np.float32)
         row = self.row[term]
         dense = np.zeros((len(first) - 1, len(self.matrix)), dtype=np.float32)
         dense[vector[row >= 0], row[row >= 0]] = weight[row >= 0]
-        scores = (dense @ self.matrix).reshape(-1, blocks, BLOCK)
+        scores = dense @ self.matrix
+        # Other terms only add to these sums, so the k nearest reach at least the k-th largest of them.
+        k = min(k, scores.shape[1])
+        least = np.partition(scores, -k, axis=1)[:, -k] - 2e-5
         vector, term, weight = vector[row < 0], term[row < 0], weight[row < 0]
-        ends = np.cumsum(sizes[term])
-        at = low = 0
-        while low < len(scores):  # a bounded number of postings at a time, for whole vectors
-            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + POSTINGS)))
-            high = int(vector[to - 1]) + 1 if to < len(term) else len(scores)
-            to = int(np.searchsorted(vector, high))
-            self._add_rare(scores[low:high], vector[at:to] - low, term[at:to], weight[at:to], k)
-            at, low = to, high
-        return scores.reshape(len(scores), n)[:, :len(self.ids)].round(5)
-
-    def _add_rare(self, scores: np.ndarray, vector: np.ndarray, term: np.ndarray, weight: np.ndarray, k: int) -> None:
-        """Complete ``scores`` (vector, block, example) with the terms outside the matrix."""
-        m, blocks, _ = scores.shape
+        bounds = np.searchsorted(vector, np.arange(len(scores) + 1))
+        for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+            self._add_rare(scores[i], term[a:b], weight[a:b], least[i])
+        return scores[:, :len(self.ids)].round(5)
+
+    def _add_rare(self, scores: np.ndarray, term: np.ndarray, weight: np.ndarray, least: float) -> None:
+        """Complete the ``scores`` of one vector with its terms outside the
+        matrix, in blocks that may reach ``least``."""
+        by_block = scores.reshape(-1, self.size)
         sizes = self.first[term + 1] - self.first[term]
-        entry, vector, weight = _runs(self.first[term], sizes), np.repeat(vector, sizes), np.repeat(weight, sizes)
-        cell = vector * blocks + self.block[entry]
-        bound = scores.max(axis=2) + np.bincount(cell, weight * self.high[entry], m * blocks).reshape(m, blocks)
-
-        def read(chosen: np.ndarray) -> None:
-            of = np.flatnonzero(chosen.ravel()[cell])
-            many = self.at[entry[of] + 1] - self.at[entry[of]]
-            place = _runs(self.at[entry[of]], many)
-            where = np.repeat(vector[of] * (blocks * BLOCK), many) + self.example[place]
-            scores.reshape(-1)[:] += np.bincount(where, np.repeat(weight[of], many) * self.weight[place], scores.size)
-
-        begin = min(blocks, max(FIRST_BLOCKS, -(-k // BLOCK)))
-        best = np.argpartition(-bound, begin - 1, axis=1)[:, :begin]
-        done = np.zeros((m, blocks), dtype=bool)
-        np.put_along_axis(done, best, True, axis=1)
-        read(done)
-        found = np.take_along_axis(scores, best[:, :, None], axis=1).reshape(m, -1)
-        least = np.partition(found, -min(k, found.shape[1]), axis=1)[:, -min(k, found.shape[1])]
-        more = (bound >= least[:, None] - 2e-5) & ~done
-        read(more)
-        scores[~(done | more)] = 0
+        entry, weight = _runs(self.first[term], sizes), np.repeat(weight, sizes)
+        block = self.block[entry]
+        read = by_block.max(axis=1) + np.bincount(block, weight * self.high[entry], len(by_block)) >= least
+        of = np.flatnonzero(read[block])
+        start = self.at[entry[of]]
+        many = self.at[entry[of] + 1] - start
+        place = _runs(start, many)
+        scores += np.bincount(self.example[place], np.repeat(weight[of], many) * self.weight[place], len(scores))
+        by_block[~read] = 0
 
     def votes(self, first: np.ndarray, term: np.ndarray, weight: np.ndarray, leave: np.ndarray | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
         """Share of label 1 among the nearest examples of each vector, each by

@@ -34,6 +34,22 @@ def test_nearest_examples_equal_those_of_all_cosines():
     assert skipped > 0.3 * len(texts) ** 2
 
 
+def test_blocks_do_not_grow_in_number_with_the_examples():
+    rng = np.random.default_rng(2)
+    n, terms = 3000, 400
+    term = np.sort(np.argsort(rng.random((n, terms)), axis=1)[:, :6], axis=1).ravel()
+    first, weight = np.arange(0, 6 * n + 1, 6), np.full(6 * n, 6 ** -0.5)
+    index = toxicity.Index(np.arange(terms), np.ones(terms), 0.3)
+    index.add(np.arange(n), np.arange(n) % 2, first, term, weight)
+    _, nearest = index.votes(first[:51], term, weight)
+    assert index.block.max() < 64
+    dense = np.zeros((n, terms))
+    dense[np.repeat(np.arange(n), 6), term] = weight
+    for i, near in enumerate(nearest):
+        cosines = dense @ dense[i]
+        assert index.ids[near].tolist() == np.lexsort((np.arange(n), -cosines.round(5)))[: toxicity.NEIGHBOURS].tolist()
+
+
 def test_votes_on_examples_are_found_in_tasks(spark, monkeypatch):
     # Made-up documents; the process that trains must not search the index itself.
     rows = [(i, ("rude nasty awful" if i % 3 == 0 else "kind gentle nice") + f" word{i % 7}") for i in range(200)]
