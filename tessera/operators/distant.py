@@ -34,14 +34,14 @@ APART = 2.0  # least distance of a summed block, in block sizes
 WEIGHT_ERROR = 4e-4
 
 
-def _nodes() -> np.ndarray:
-    return np.cos(np.pi * (2 * np.arange(NODES) + 1) / (2 * NODES))
+def nodes(n: int = NODES) -> np.ndarray:
+    return np.cos(np.pi * (2 * np.arange(n) + 1) / (2 * n))
 
 
-def shares(x: np.ndarray) -> np.ndarray:
-    """How a sample at ``x`` (-1 to 1 across a block) is spread over the nodes of that direction."""
-    k = np.arange(NODES)
-    at_nodes = np.cos(np.outer(np.arccos(_nodes()), k)) * np.where(k, 2, 1) / NODES
+def shares(x: np.ndarray, n: int = NODES) -> np.ndarray:
+    """How a sample at ``x`` (-1 to 1 across a block) is spread over the ``n`` nodes of that direction."""
+    k = np.arange(n)
+    at_nodes = np.cos(np.outer(np.arccos(nodes(n)), k)) * np.where(k, 2, 1) / n
     return np.cos(np.outer(np.arccos(np.clip(x, -1, 1)), k)) @ at_nodes.T
 
 
@@ -86,8 +86,8 @@ def _spread(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             across = (rows["lon"].to_numpy() + 180) % 360 - 180
             share = shares((rows["lat"].to_numpy() - lat) / half)[:, :, None] * shares((across - lon) / half)[:, None, :]
             sums = share.reshape(len(rows), -1).T @ np.stack(rows["sums"].to_numpy())
-            yield pd.DataFrame({"level": level, "block": block, "lat": np.repeat(lat + half * _nodes(), NODES),
-                                "lon": np.tile(lon + half * _nodes(), NODES), "sums": list(sums)})
+            yield pd.DataFrame({"level": level, "block": block, "lat": np.repeat(lat + half * nodes(), NODES),
+                                "lon": np.tile(lon + half * nodes(), NODES), "sums": list(sums)})
 
 
 def summed_blocks(samples: DataFrame, years: list[int]) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geo import tile_corner
-from ..operators.interpolate import WeightedSums
 from ..operators.png import colours, encode_png, write_bytes
+from ..operators.tilesums import TileSums
 from ..session import qualified, run_folder
 from ..sources.tables import write_parquet
 from . import climate
@@ -71,15 +71,16 @@ def sample_tiles(samples: DataFrame, folder: str, zooms=ZOOMS, scale=climate.TEM
 
     def render(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = tiles[key[0].as_py()]
-        sums = WeightedSums(np.repeat(tile.lat, SIZE), np.tile(tile.lon, SIZE), len(years))
+        sums = TileSums(tile.lat, tile.lon, len(years))
         for batch in batches:
             values = batch["temperatures"].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(years))
             sums.add(batch["lat"].to_numpy(), batch["lon"].to_numpy(), values)
         found = sums.values()
         for k, year in enumerate(years):
-            yield draw(folder, year, tile, found[:, k], scale)
+            yield draw(folder, year, tile, found[..., k], scale)
 
-    return places.repartition(len(tiles), "tile").groupBy("tile").applyInArrow(render, SCHEMA)
+    # More partitions than groups, because groups that meet in one wait for each other.
+    return places.repartition(2 * len(tiles), "tile").groupBy("tile").applyInArrow(render, SCHEMA)
 
 
 def grid_tiles(grid: DataFrame, value: str, folder: str, zooms=ZOOMS, scale=climate.DEVIATION_SCALE) -> DataFrame:

@@ -1,6 +1,10 @@
 import math
 import os
 
+import numpy as np
+
+from tessera.operators.interpolate import WeightedSums
+from tessera.operators.tilesums import TileSums
 from tessera.plans import climate as C
 from tessera.plans import tiles as T
 
@@ -78,3 +82,22 @@ def test_grid_tiles_bilinear(spark, scratch):
         c, d = cell(math.floor(lat), math.floor(lon)), cell(math.floor(lat), math.floor(lon) + 1)
         val = (1 - u) * (1 - v) * a + u * (1 - v) * b + (1 - u) * v * c + u * v * d
         assert _close(got[key], _ramp(val, C.DEVIATION_SCALE)), key
+
+
+def test_distant_samples_are_not_added_at_every_pixel(monkeypatch):
+    rng = np.random.default_rng(4)
+    lat, lon = np.degrees(np.arcsin(rng.uniform(-1, 1, 600))), rng.uniform(-180, 180, 600)
+    lat[:2], values = (90, -90), rng.uniform(-40, 40, (600, 2))
+    values[rng.random(600) < 0.5, 1] = np.nan
+    at = np.arange(256)
+    rows, columns = np.degrees(np.arctan(np.sinh(np.pi * (1 - (256 + at) / 1024)))), (512 + at) / 2048 * 360 - 180
+    lat[2], lon[2] = rows[70], columns[130]  # on a pixel
+    plain = WeightedSums(np.repeat(rows, 256), np.tile(columns, 256), 2)
+    plain.add(lat, lon, values)
+    pairs = []
+    monkeypatch.setattr(WeightedSums, "add", lambda self, *a, add=WeightedSums.add: (pairs.append(len(self.units) * len(a[0])), add(self, *a)))
+    sums = TileSums(rows, columns, 2)
+    for part in (slice(0, 250), slice(250, 600)):
+        sums.add(lat[part], lon[part], values[part])
+    assert np.allclose(sums.values().reshape(-1, 2), plain.values(), rtol=0, atol=1e-9)
+    assert sum(pairs) < 0.25 * 256 * 256 * 600
