@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import bfs_distances, reachable_pairs
+from ..operators.joins import shuffled_if_large
 from ..session import checkpoint_dir
 from ..sources.tables import read_table
-from .sheets import evaluate, with_inputs
+from .sheets import evaluate, many, with_inputs
 
 
 def read_names(formulas: DataFrame, *keep: str) -> DataFrame:
@@ -68,7 +69,7 @@ def error_causes(formulas: DataFrame) -> DataFrame:
     checkpoint_dir(formulas.sparkSession)
     known = formulas.groupBy("sheet_id", F.col("name").alias("read")).agg(F.min("formula_id").alias("read_id"))
     empty = formulas.join(evaluate(formulas).filter("status = 'nan'").select("formula_id"), "formula_id", "left_semi").checkpoint()
-    reads = read_names(empty, "formula_id").join(known, ["sheet_id", "read"], "left").checkpoint()
+    reads = read_names(empty, "formula_id").join(shuffled_if_large(known, many(formulas)), ["sheet_id", "read"], "left").checkpoint()
     spread = reads.join(empty.select(F.col("formula_id").alias("read_id")), "read_id", "left_semi")
     paths = reachable_pairs(spread.select("sheet_id", "read_id", "formula_id").distinct(), "sheet_id", "read_id", "formula_id").checkpoint()
 
