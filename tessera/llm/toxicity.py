@@ -1,12 +1,13 @@
 """Toxicity from the nearest labelled examples.
 
 Examples and documents are TF-IDF vectors over all terms of the examples; a term
-weighs more the more it says about the label, for or against.  Similar examples
-share a block of an inverted index, which keeps the highest weight of each term
-in each block.  These bound the cosines in a block from above, so only blocks
-that may hold one of the nearest are read, and the nearest are exact.  They vote
-with their similarity, and votes are calibrated on the examples themselves,
-each leaving itself out.
+weighs more the more it says about the label, for or against.  Terms of few
+examples come first, from an inverted index.  Similar examples share a block,
+which keeps the highest weight of each term that many examples have.  These
+bound the cosines in a block from above, so only blocks that may hold one of the
+nearest are read for such terms, and the nearest are exact.  They vote with their
+similarity, and votes are calibrated on the examples themselves, each leaving
+itself out.
 """
 
 from __future__ import annotations
@@ -74,6 +75,15 @@ def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+def _kth_largest(scores: np.ndarray, k: int) -> np.ndarray:
+    """The k-th largest number of each row.  It is at least the k-th largest
+    maximum of groups of columns, so few numbers are left to be ordered."""
+    n = scores.shape[1]
+    tops = np.maximum.reduceat(scores, np.arange(0, n, max(1, n // (4 * k))), axis=1)
+    floors = np.partition(tops, -k, axis=1)[:, -k]
+    return np.array([np.partition(row[row >= floor], -k)[-k] for row, floor in zip(scores, floors)], dtype=scores.dtype)
+
+
 def _term_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels = batch["label"].to_numpy()
@@ -125,23 +135,23 @@ class Index:
         by_term = np.argsort(term.astype(np.int64) * len(ids) + example)
         self.example, self.weight = example[by_term], weight[by_term].astype(np.float32, copy=False)
         self.held = np.append(0, np.cumsum(np.bincount(term, minlength=len(self.terms))))
-        self.matrix = self.row = self.at = self.block = self.high = self.first = None  # made again where they are used, not sent
+        self.matrix = self.row = self.block = self.high = self.length = None  # made again where they are used, not sent
 
     def _open(self) -> None:
-        """Find the blocks of each term, and put terms that many examples share in a matrix."""
+        """Put terms that many examples share in a matrix for each block."""
         held = np.diff(self.held)
         self.size = max(BLOCK, -(-len(self.ids) // MOST_BLOCKS))
-        term = np.repeat(np.arange(len(held), dtype=np.int32), held)
+        blocks = -(-len(self.ids) // self.size)
+        self.block = np.arange(blocks * self.size) // self.size  # of each example
         self.example = self.example.astype(np.intp)  # as NumPy counts places
-        at = np.flatnonzero(np.concatenate([[True], (np.diff(term) > 0) | (np.diff(self.example // self.size) > 0)]))
-        self.at = np.append(at, len(term))  # where the examples of each (term, block) begin
-        self.block, self.high = self.example[at] // self.size, np.maximum.reduceat(self.weight, at)
-        self.first = np.searchsorted(at, self.held)
         common = held > max(1, COMMON * len(self.ids))
         self.row = np.where(common, np.cumsum(common) - 1, -1)
-        self.matrix = np.zeros((int(common.sum()), -(-len(self.ids) // self.size) * self.size), dtype=np.float32)
-        here = self.row[term]
-        self.matrix[here[here >= 0], self.example[here >= 0]] = self.weight[here >= 0]
+        here = np.repeat(common, held)
+        example, weight = self.example[here], self.weight[here]
+        self.matrix = np.zeros((blocks, int(common.sum()), self.size), dtype=np.float32)
+        self.matrix[self.block[example], np.repeat(self.row[common], held[common]), example % self.size] = weight
+        self.high = self.matrix.max(axis=2).T.copy()  # highest weight of each term in each block
+        self.length = np.sqrt(np.bincount(example, weight.astype(float) ** 2, len(self.block))).astype(np.float32)
 
     def cosines(self, first: np.ndarray, term: np.ndarray, weight: np.ndarray, k: int) -> np.ndarray:
         """Cosine of each vector (a row) with each example (a column), right for
@@ -151,32 +161,33 @@ class Index:
         vector = np.repeat(np.arange(len(first) - 1), np.diff(first))
         term, weight = term[first[0]: first[-1]], weight[first[0]: first[-1]].astype(np.float32)
         row = self.row[term]
-        dense = np.zeros((len(first) - 1, len(self.matrix)), dtype=np.float32)
+        dense = np.zeros((len(first) - 1, len(self.high)), dtype=np.float32)
         dense[vector[row >= 0], row[row >= 0]] = weight[row >= 0]
-        scores = dense @ self.matrix
-        # Other terms only add to these sums, so the k nearest reach at least the k-th largest of them.
-        k = min(k, scores.shape[1])
-        least = np.partition(scores, -k, axis=1)[:, -k] - 2e-5
         vector, term, weight = vector[row < 0], term[row < 0], weight[row < 0]
-        bounds = np.searchsorted(vector, np.arange(len(scores) + 1))
+        bounds = np.searchsorted(vector, np.arange(len(dense) + 1))
+        scores = np.empty((len(dense), len(self.block)), dtype=np.float32)
         for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-            self._add_rare(scores[i], term[a:b], weight[a:b], least[i])
+            scores[i] = self._rare(term[a:b], weight[a:b])
+        # Common terms only add to these sums, so the k nearest reach at least the k-th largest of them.
+        k = min(k, scores.shape[1])
+        least = _kth_largest(scores, k)[:, None] - np.float32(2e-5)
+        # They add no more than the highest weights of the block would, nor than the product of both lengths.
+        most = np.sqrt(np.einsum("ij,ij->i", dense, dense))[:, None] * self.length
+        most = np.minimum(most, (dense @ self.high)[:, self.block], out=most)
+        most += scores
+        by_block = scores.reshape(len(scores), -1, self.size)
+        read = (most >= least).reshape(by_block.shape).any(axis=2)
+        for block, matrix in enumerate(self.matrix):
+            of = np.flatnonzero(read[:, block])
+            by_block[of, block] += dense[of] @ matrix
+        by_block[~read] = 0
         return scores[:, :len(self.ids)].round(5)
 
-    def _add_rare(self, scores: np.ndarray, term: np.ndarray, weight: np.ndarray, least: float) -> None:
-        """Complete the ``scores`` of one vector with its terms outside the
-        matrix, in blocks that may reach ``least``."""
-        by_block = scores.reshape(-1, self.size)
-        sizes = self.first[term + 1] - self.first[term]
-        entry, weight = _runs(self.first[term], sizes), np.repeat(weight, sizes)
-        block = self.block[entry]
-        read = by_block.max(axis=1) + np.bincount(block, weight * self.high[entry], len(by_block)) >= least
-        of = np.flatnonzero(read[block])
-        start = self.at[entry[of]]
-        many = self.at[entry[of] + 1] - start
-        place = _runs(start, many)
-        scores += np.bincount(self.example[place], np.repeat(weight[of], many) * self.weight[place], len(scores))
-        by_block[~read] = 0
+    def _rare(self, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """What terms outside the matrix add to the cosines of one vector."""
+        sizes = self.held[term + 1] - self.held[term]
+        place = _runs(self.held[term], sizes)
+        return np.bincount(self.example[place], np.repeat(weight, sizes) * self.weight[place], len(self.block))
 
     def votes(self, first: np.ndarray, term: np.ndarray, weight: np.ndarray, leave: np.ndarray | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
         """Share of label 1 among the nearest examples of each vector, each by
@@ -188,7 +199,7 @@ class Index:
             scores[np.arange(len(scores)), leave] = 0
         k = min(NEIGHBOURS, scores.shape[1])
         votes, nearest = np.zeros(len(scores)), []
-        for i, (row, least) in enumerate(zip(scores, np.partition(scores, -k, axis=1)[:, -k])):
+        for i, (row, least) in enumerate(zip(scores, _kth_largest(scores, k))):
             near = np.flatnonzero(row >= max(least, 1e-5))
             near = near[np.lexsort((self.ids[near], -row[near]))][:k]
             votes[i] = (row[near] @ self.labels[near] + 0.05 * self.base) / (row[near].sum() + 0.05)

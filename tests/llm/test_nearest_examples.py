@@ -50,6 +50,24 @@ def test_blocks_do_not_grow_in_number_with_the_examples():
         assert index.ids[near].tolist() == np.lexsort((np.arange(n), -cosines.round(5)))[: toxicity.NEIGHBOURS].tolist()
 
 
+def test_common_terms_are_read_only_where_they_can_matter():
+    # Every example has all the common terms, at a low weight, and a rare one of its subject.
+    n, common, subjects = 2000, 40, 100
+    rng = np.random.default_rng(3)
+    weight = np.hstack([rng.uniform(0.001, 0.01, (n, common)), np.ones((n, 1))])
+    weight /= np.sqrt((weight ** 2).sum(axis=1, keepdims=True))
+    term = np.hstack([np.tile(np.arange(common), (n, 1)), common + np.arange(n)[:, None] % subjects])
+    index = toxicity.Index(np.arange(common + subjects), np.ones(common + subjects), 0.3)
+    first = np.arange(0, n * (common + 1) + 1, common + 1)
+    index.add(np.arange(n), np.arange(n) % 2, first, term.ravel(), weight.ravel())
+    scores = index.cosines(first[:101], term.ravel(), weight.ravel(), toxicity.NEIGHBOURS)
+    assert (scores > 0).mean() < 0.2
+    dense = np.zeros((n, common + subjects))
+    np.put_along_axis(dense, term, weight, axis=1)
+    expect = np.sort(dense[:100] @ dense.T, axis=1)[:, -toxicity.NEIGHBOURS:]
+    assert np.allclose(np.sort(scores, axis=1)[:, -toxicity.NEIGHBOURS:], expect, atol=2e-5)
+
+
 def test_votes_on_examples_are_found_in_tasks(spark, monkeypatch):
     # Made-up documents; the process that trains must not search the index itself.
     rows = [(i, ("rude nasty awful" if i % 3 == 0 else "kind gentle nice") + f" word{i % 7}") for i in range(200)]
