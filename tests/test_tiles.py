@@ -101,3 +101,18 @@ def test_distant_samples_are_not_added_at_every_pixel(monkeypatch):
         sums.add(lat[part], lon[part], values[part])
     assert np.allclose(sums.values().reshape(-1, 2), plain.values(), rtol=0, atol=1e-9)
     assert sum(pairs) < 0.25 * 256 * 256 * 600
+
+
+def test_samples_near_a_tile_are_distant_from_most_of_its_blocks(monkeypatch):
+    rng = np.random.default_rng(5)
+    lat, lon, values = rng.uniform(41, 66, 500), rng.uniform(0, 45, 500), rng.uniform(-40, 40, (500, 1))  # made-up samples, all within the tile
+    rows, columns = zip(*(_corner(11, 1024 + i, 512 + i) for i in range(256)))
+    plain = WeightedSums(np.repeat(rows, 256), np.tile(columns, 256), 1)
+    plain.add(lat, lon, values)
+    pairs = []
+    monkeypatch.setattr(WeightedSums, "add", lambda self, *a, add=WeightedSums.add: (pairs.append(len(self.units) * len(a[0])), add(self, *a)))
+    sums = TileSums(rows, columns, 1)
+    sums.add(lat[:0], lon[:0], values[:0])
+    sums.add(lat, lon, values)
+    assert np.allclose(sums.values().reshape(-1, 1), plain.values(), rtol=0, atol=1e-9)
+    assert sum(pairs) < 0.4 * 256 * 256 * 500
