sheet_dependents: search whole sheets within tasks

Symptom: sheet_dependents shuffles many times what it reads, and more with every step of the longest chain of references.
Evidence: Each step joined all pairs found so far with the references again. With ten times the sheets of sf0.1 this wrote 100.5 MB of shuffle and took 39.1 task seconds (event log, 6 local cores). the profiler's quick run at sf0.1 had 4 MB of shuffle, 3 MB broadcast, and per input GB 352 task, 262 JVM and 0 Python seconds.
Fix: References are shuffled once by sheet, and a task searches its sheets from a few cells at a time. Sheets with more than 5,000 references are still searched with joins, so that one large sheet spreads over many tasks.
Effect: at 1 GB of input CPU 350 -> 186 s, shuffle 1.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 193 -> 193 MB; at 6 GB of input CPU 903 -> 352 s, shuffle 7.85 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 302 -> 503 MB; with hot keys, at 1 GB of input CPU 294 -> 160 s, shuffle 0.68 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -19,9 +19,11 @@ A search stops when a level comes out empty, so cycles end it rather than loop.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,14 +31,18 @@ from ..session import checkpoint_dir
 
 GROUP_EDGES = 50_000
 LARGE_PARTITION = 500_000
+# Pairs of nodes can grow with the square of a partition.
+LARGE_FOR_PAIRS = 5_000
+SOURCES_AT_ONCE = 256
 
 
-def _dealt(edges: DataFrame, part: str) -> tuple[DataFrame | None, int]:
+def _dealt(edges: DataFrame, part: str, most: int | None = None) -> tuple[DataFrame | None, int]:
     """The partitions too large for one task (None without any), and the number
     of groups for the others."""
+    most = most or LARGE_PARTITION
     sizes = edges.groupBy(part).count().checkpoint()
-    small = sizes.filter(F.col("count") <= LARGE_PARTITION).agg(F.sum("count")).first()[0] or 0
-    large = sizes.filter(F.col("count") > LARGE_PARTITION).select(part)
+    small = sizes.filter(F.col("count") <= most).agg(F.sum("count")).first()[0] or 0
+    large = sizes.filter(F.col("count") > most).select(part)
     return None if large.isEmpty() else large, max(1, math.ceil(small / GROUP_EDGES))
 
 
@@ -213,15 +219,64 @@ def _walks_by_step(step: DataFrame, starts: DataFrame, to_goal: DataFrame, part:
     return out.select(part, "path")
 
 
+def _pairs_of(a: np.ndarray, b: np.ndarray, sources: np.ndarray, n: int, null: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every node that ``sources`` reach over edges ``a -> b`` (sorted by ``a``)
+    among ``n`` nodes: numbers of source and node, and the fewest edges.  A
+    ``null`` node equals no other, so it is found again at every length."""
+    first, seen = np.searchsorted(a, np.arange(n + 1)), np.zeros((len(sources), n), dtype=bool)
+    row, node, found = np.arange(len(sources)), sources, []
+    while len(node):
+        sizes = first[node + 1] - first[node]
+        after = b[np.arange(sizes.sum()) + np.repeat(first[node] - np.cumsum(sizes) + sizes, sizes)]
+        row, node = np.divmod(np.unique(np.repeat(row, sizes) * n + after), n)
+        new = ~seen[row, node]
+        row, node = row[new], node[new]
+        seen[row, node] = ~null[node]
+        found.append((sources[row], node, np.full(len(node), len(found) + 1, dtype=np.int32)))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def reachable_pairs(edges: DataFrame, group: str, source: str, target: str, steps: str = "steps") -> DataFrame:
     """Every pair of nodes of a directed graph with a path from the first to the
     second, and the length of the shortest one.
 
-    ``edges`` are distinct and lie within a ``group``.  A node on a cycle
-    reaches itself.  Each round extends only the pairs found in the round
-    before, from all sources at once, so there are as many rounds as the
-    longest shortest path has edges."""
+    ``edges`` are distinct, lie within a ``group`` and come from a node that is
+    not null.  A node on a cycle reaches itself."""
     checkpoint_dir(edges.sparkSession)
+    edges = edges.select(group, source, target).checkpoint()
+    large, groups = _dealt(edges, group, LARGE_FOR_PAIRS)
+    if large is not None:
+        by_length = _pairs_by_length(edges.join(large, group, "left_semi"), group, source, target, steps)
+        edges = edges.join(large, group, "left_anti")
+    types = dict(edges.dtypes)
+    schema = f"`{group}` {types[group]}, `{source}` {types[source]}, `{target}` {types[target]}, `{steps}` int"
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        parts, names = (pa.chunked_array([c for x in pair for c in rows[x].chunks]).combine_chunks() for pair in ((group, group), (source, target)))
+        code = [x.dictionary_encode(null_encoding="encode").indices.to_numpy() for x in (parts, names)]
+        # Nodes are numbered by group, so those within reach of a few sources have numbers close to theirs.
+        ids, place, number = np.unique(code[0].astype(np.int64) * len(names) + code[1], return_index=True, return_inverse=True)
+        part_of, null = ids // len(names), names.is_null().to_numpy(zero_copy_only=False)[place]
+        order = np.argsort(number[:len(rows)], kind="stable")
+        a, b = number[:len(rows)][order], number[len(rows):][order]
+        sources = np.unique(a)
+        for i in range(0, len(sources), SOURCES_AT_ONCE):
+            some = sources[i:i + SOURCES_AT_ONCE]
+            low, high = np.searchsorted(part_of, part_of[some[0]]), np.searchsorted(part_of, part_of[some[-1]], "right")
+            near = slice(*np.searchsorted(a, (low, high)))
+            start, end, length = _pairs_of(a[near] - low, b[near] - low, some - low, high - low, null[low:high])
+            columns = parts.take(place[low + start]), names.take(place[low + start]), names.take(place[low + end]), length
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [group, source, target, steps])
+
+    out = _grouped(edges, group, groups).applyInArrow(search, schema)
+    return out if large is None else out.unionByName(by_length)
+
+
+def _pairs_by_length(edges: DataFrame, group: str, source: str, target: str, steps: str) -> DataFrame:
+    """Pairs in groups of any size.  Each round extends only the pairs found in
+    the round before, from all sources at once, so there are as many rounds as
+    the longest shortest path has edges."""
     keys = [group, source, target]
     step = edges.select(group, F.col(source).alias(target), F.col(target).alias("__next")).checkpoint()
     found = newest = step.select(group, F.col(target).alias(source), F.col("__next").alias(target), F.lit(1).alias(steps))

@@ -25,8 +25,8 @@ def dependents(formulas: DataFrame) -> DataFrame:
     directly or through others, with the fewest steps between them.  Formulas
     that share a name are one cell."""
     cells = formulas.select("sheet_id", "name").distinct()
-    reads = read_names(formulas, F.col("name").alias("dependent")).withColumnRenamed("read", "name").distinct()
-    return reachable_pairs(reads.join(cells, ["sheet_id", "name"], "left_semi"), "sheet_id", "name", "dependent")
+    reads = read_names(formulas, F.col("name").alias("dependent")).withColumnRenamed("read", "name")
+    return reachable_pairs(reads.join(cells, ["sheet_id", "name"], "left_semi").distinct(), "sheet_id", "name", "dependent")
 
 
 def sheet_dependents(spark: SparkSession, tables_dir: str) -> DataFrame:

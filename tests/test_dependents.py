@@ -4,6 +4,7 @@ from collections import defaultdict, deque
 
 import pytest
 
+from tessera.operators import graph
 from tessera.plans import dependents as D
 
 from .test_sheets import SCHEMA, _python_eval
@@ -97,3 +98,24 @@ def test_equals_plain_searches(spark, data_root, source):
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert D.dependents(none).count() == D.error_causes(none).count() == 0
+
+
+@pytest.mark.parametrize("large", [0.5, 5, graph.LARGE_FOR_PAIRS])
+def test_searches_in_tasks_and_by_joins_agree(spark, monkeypatch, large):
+    monkeypatch.setattr(graph, "LARGE_FOR_PAIRS", large)
+    monkeypatch.setattr(graph, "SOURCES_AT_ONCE", 2)
+    edges = [(1, "a", "b"), (1, "b", "a"), (1, "b", None), (1, "a", None), (1, "b", "c"), (1, "c", "d"), (2, "a", "a"), (2, "a", "d")]
+    df = spark.createDataFrame(edges, "sheet_id long, name string, dependent string")
+    got = sorted((tuple(r) for r in graph.reachable_pairs(df, "sheet_id", "name", "dependent").collect()), key=str)
+    # Nothing equals a null name, so it has a row for each length.
+    assert got == sorted([
+        (1, "a", "b", 1), (1, "a", "a", 2), (1, "a", "c", 2), (1, "a", "d", 3), (1, "a", None, 1), (1, "a", None, 2), (1, "a", None, 3),
+        (1, "b", "a", 1), (1, "b", "b", 2), (1, "b", "c", 1), (1, "b", "d", 2), (1, "b", None, 1), (1, "b", None, 2), (1, "b", None, 3),
+        (1, "c", "d", 1), (2, "a", "a", 1), (2, "a", "d", 1)], key=str)
+
+
+def test_small_sheets_are_searched_without_joins(spark):
+    chain = [(i, 1, f"c{i}", "ref", f"c{i - 1}", None, None, None) for i in range(1, 9)]
+    found = D.dependents(spark.createDataFrame(chain, SCHEMA))
+    # Searches by joins return the union of their rounds.
+    assert found.count() == 28 and "Union" not in found._jdf.queryExecution().executedPlan().toString()
